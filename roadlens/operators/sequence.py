@@ -223,7 +223,9 @@ def with_segments(
         return t.drop("_start", *[prev_name(c) for c in cols])
 
     keys = list(lay.keys)
-    w = lay.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Order by the row number, not the order columns: identical copies tie on
+    # those, and a second sort may list them the other way round.
+    w = Window.partitionBy(*keys, BUCKET).orderBy(ROWNUM).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     t = t.withColumn("_last", F.max(F.when(F.col("_start"), F.col(ROWNUM))).over(w))
     # Segments that began in an earlier bucket: carry the last start forward.
     per_bucket = t.groupBy(*keys, BUCKET).agg(F.max(F.when(F.col("_start"), F.col(ROWNUM))).alias("_bl"))
