@@ -1 +1,173 @@
-"""Streaming queries as functions of (spark, folder); filled in by the stream modules."""
+"""Every streaming query as a function of (spark, folder).
+
+Each function replays its input table as a stream (``roadlens.sources.replay``):
+the table is landed in three slices in arrival order, and the streaming job runs
+after each slice from its checkpoint, i.e. it is stopped and restarted twice.
+The function returns what the job's sink holds at the end, read as a table.
+All folders are new folders under the shared folder (``spark.checkpoint.dir``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadlens.operators import ingest
+from roadlens.operators.speed import speed_violations
+from roadlens.plans.traffic import read_traffic_results
+from roadlens.session import fresh_dir
+from roadlens.sources import keyed_table
+from roadlens.sources import tables as tb
+from roadlens.sources.replay import Replay
+from roadlens.streaming import jobs, reports, sections, stops, words
+
+SLICES = 3
+
+
+def _append_run(spark: SparkSession, table: DataFrame, order: str, name: str, build) -> DataFrame:
+    base = fresh_dir(spark, name)
+    replay = Replay(table, order, f"{base}/landing", SLICES)
+    replay.run(
+        lambda stream: jobs.append_to_files(build(stream), f"{base}/out", f"{base}/checkpoint", available_now=True)
+    )
+    return spark.read.parquet(f"{base}/out")
+
+
+def _batch_run(spark: SparkSession, table: DataFrame, order: str, name: str, build, sink, mode: str) -> str:
+    base = fresh_dir(spark, name)
+    replay = Replay(table, order, f"{base}/landing", SLICES)
+
+    def start(stream):
+        return (
+            build(stream)
+            .writeStream.outputMode(mode)
+            .option("checkpointLocation", f"{base}/checkpoint")
+            .foreachBatch(lambda batch, batch_id: sink(batch, f"{base}/out"))
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    replay.run(start)
+    return f"{base}/out"
+
+
+def stream_parse_reports(spark: SparkSession, folder: str) -> DataFrame:
+    lines = tb.report_lines(spark, folder)
+    return _append_run(spark, lines, "line_id", "stream-parse-reports", lambda s: ingest.parse_reports(s, on_bad="drop"))
+
+
+def stream_report_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    lines = tb.report_lines(spark, folder)
+    return _append_run(spark, lines, "line_id", "stream-report-line-rejects", ingest.report_line_rejects)
+
+
+def stream_speed_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return _append_run(spark, tb.position_reports(spark, folder), "seq", "stream-speed-violations", speed_violations)
+
+
+def stream_dedup_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return _append_run(
+        spark, tb.position_reports(spark, folder), "seq", "stream-dedup-reports", reports.dedup_report_stream
+    )
+
+
+def stream_stopped_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    return _append_run(
+        spark, tb.position_reports(spark, folder), "seq", "stream-stopped-vehicles", stops.stopped_vehicle_stream
+    )
+
+
+def stream_zone_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return _append_run(
+        spark, tb.position_reports(spark, folder), "seq", "stream-zone-sessions", sections.zone_session_stream
+    )
+
+
+def stream_section_average_speed(spark: SparkSession, folder: str) -> DataFrame:
+    return _append_run(
+        spark,
+        tb.position_reports(spark, folder),
+        "seq",
+        "stream-section-average-speed",
+        sections.section_average_speed_stream,
+    )
+
+
+def stream_late_zone_reports(spark: SparkSession, folder: str) -> DataFrame:
+    base = fresh_dir(spark, "stream-late-zone-reports")
+    table = tb.position_reports(spark, folder)
+    replay = Replay(table, "seq", f"{base}/landing", SLICES)
+    sink = sections.late_zone_report_sink(f"{base}/out")
+    replay.run(
+        lambda stream: stream.writeStream.option("checkpointLocation", f"{base}/checkpoint")
+        .foreachBatch(sink)
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        return spark.read.parquet(f"{base}/out/late").drop("batch_id")
+    except Exception:
+        return spark.createDataFrame([], table.schema)
+
+
+def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    return _append_run(
+        spark, tb.feed_messages(spark, folder), "seq", "stream-running-word-count", words.running_word_count_stream
+    )
+
+
+def stream_new_words(spark: SparkSession, folder: str) -> DataFrame:
+    return _append_run(spark, tb.feed_messages(spark, folder), "seq", "stream-new-words", words.new_word_stream)
+
+
+def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    out = _batch_run(
+        spark,
+        tb.feed_messages(spark, folder),
+        "seq",
+        "stream-word-count",
+        words.word_count_stream,
+        words.merge_word_totals,
+        "update",
+    )
+    return keyed_table.read(spark, out)
+
+
+def stream_word_count_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    out = _batch_run(
+        spark,
+        tb.feed_messages(spark, folder),
+        "seq",
+        "stream-word-count-per-minute",
+        words.word_count_per_minute_stream,
+        words.merge_minute_totals,
+        "update",
+    )
+    return keyed_table.read(spark, out).select("minute", "word", "count")
+
+
+def vehicle_position_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    out = _batch_run(
+        spark,
+        tb.position_reports(spark, folder),
+        "seq",
+        "vehicle-position-upsert",
+        reports.latest_report_stream,
+        reports.upsert_latest_reports,
+        "update",
+    )
+    return keyed_table.read(spark, out)
+
+
+def running_word_count_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    base = fresh_dir(spark, "running-word-count-stream-job")
+    replay = Replay(tb.feed_messages(spark, folder), "seq", f"{base}/landing", SLICES)
+    replay.run(lambda stream: jobs.running_word_count_stream_job(stream, f"{base}/job", available_now=True))
+    return spark.read.parquet(f"{base}/job/counts")
+
+
+def traffic_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    base = fresh_dir(spark, "traffic-stream-job")
+    replay = Replay(tb.report_lines(spark, folder), "line_id", f"{base}/landing", SLICES)
+    replay.run(lambda stream: jobs.traffic_stream_job(stream, f"{base}/job", available_now=True))
+    return read_traffic_results(spark, f"{base}/job")
