@@ -5,6 +5,7 @@ reports in state.  Per micro-batch, a vehicle's new reports (in arrival order)
 are appended to the saved ones, every window of ``n`` equal positions that ends in
 a new report is emitted, and the last ``n - 1`` reports are saved again.  Windows
 therefore span micro-batches, as in the batch result ordered by arrival.
+Vehicles are grouped into hash buckets for the state (``roadlens.streaming.state``).
 """
 
 from __future__ import annotations
@@ -20,33 +21,40 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadlens.operators.speed import usable
 from roadlens.operators.stops import STOP_REPORTS
+from roadlens.streaming.state import BUCKET, STATE_BUCKETS, bucket_of
 
 # The state function runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FIELDS = ["seq", "time", "xway", "seg", "dir", "pos"]
+_FIELDS = ["vid", "seq", "time", "xway", "seg", "dir", "pos"]
 OUTPUT_SCHEMA = "time1 INT, time2 INT, vid INT, xway INT, seg INT, dir INT, pos INT"
-STATE_SCHEMA = (
-    "seq ARRAY<BIGINT>, time ARRAY<INT>, xway ARRAY<INT>, seg ARRAY<INT>, dir ARRAY<INT>, pos ARRAY<INT>"
+STATE_SCHEMA = ", ".join(
+    f"{f} ARRAY<{'BIGINT' if f == 'seq' else 'INT'}>" for f in _FIELDS
 )
 
 
 def _windows(n: int):
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new.sort_values("seq", kind="stable")
+        frames = list(batches)
+        new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        new = new[_FIELDS]
         if state.exists:
-            saved = pd.DataFrame({f: list(v) for f, v in zip(_FIELDS, state.get)})
-            rows = pd.concat([saved, new[_FIELDS]], ignore_index=True)
+            saved = pd.DataFrame({f: np.asarray(v, dtype="int64") for f, v in zip(_FIELDS, state.get)})
+            rows = pd.concat([saved, new], ignore_index=True)
         else:
-            rows = new[_FIELDS].reset_index(drop=True)
+            rows = new.reset_index(drop=True)
+        # Saved reports come first, so a copy that arrives in a later batch
+        # follows its original; the sort is stable.
+        order = np.lexsort((rows["seq"].to_numpy(), rows["vid"].to_numpy()))
+        rows = rows.iloc[order].reset_index(drop=True)
+        vid = rows["vid"].to_numpy()
         pos = rows["pos"].to_numpy()
         times = rows["time"].to_numpy()
         k = len(rows) - n + 1
         if k > 0:
             same = np.ones(k, dtype=bool)
             for j in range(1, n):
-                same &= pos[j : j + k] == pos[:k]
+                same &= (pos[j : j + k] == pos[:k]) & (vid[j : j + k] == vid[:k])
             idx = np.nonzero(same)[0]
             if len(idx):
                 span = np.stack([times[j : j + k] for j in range(n)])
@@ -54,24 +62,24 @@ def _windows(n: int):
                     {
                         "time1": span.min(axis=0)[idx].astype("int32"),
                         "time2": span.max(axis=0)[idx].astype("int32"),
-                        "vid": np.full(len(idx), key[0], dtype="int32"),
+                        "vid": vid[idx].astype("int32"),
                         "xway": rows["xway"].to_numpy()[idx].astype("int32"),
                         "seg": rows["seg"].to_numpy()[idx].astype("int32"),
                         "dir": rows["dir"].to_numpy()[idx].astype("int32"),
                         "pos": pos[idx].astype("int32"),
                     }
                 )
-        tail = rows.iloc[-(n - 1) :] if n > 1 else rows.iloc[0:0]
+        tail = rows.groupby("vid", sort=False).tail(n - 1) if n > 1 else rows.iloc[0:0]
         state.update(tuple([int(x) for x in tail[f].tolist()] for f in _FIELDS))
 
     return step
 
 
-def stopped_vehicle_stream(reports: DataFrame, n: int = STOP_REPORTS) -> DataFrame:
+def stopped_vehicle_stream(reports: DataFrame, n: int = STOP_REPORTS, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Stopped vehicles from a stream of position reports in arrival (seq) order:
     time1, time2, vid, xway, seg, dir, pos.  Append mode; the state holds ``n - 1``
     reports per vehicle and does not expire."""
-    df = usable(reports).select("vid", *_FIELDS)
-    return df.groupBy("vid").applyInPandasWithState(
+    df = usable(reports).select(*_FIELDS, bucket_of("vid", buckets=buckets))
+    return df.groupBy(BUCKET).applyInPandasWithState(
         _windows(n), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

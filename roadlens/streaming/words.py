@@ -6,9 +6,9 @@
   update mode.  Late messages still count toward their own minute; with
   ``max_lateness`` set, the state of minutes older than that is dropped.
 - ``running_word_count_stream``: every occurrence with the word's total so far,
-  from keyed state holding each word's total.
+  from keyed state holding each word's total (see ``roadlens.streaming.state``).
 - ``new_word_stream``: the first occurrence of each word, from keyed state
-  holding one flag per word.
+  holding the words seen.
 
 Occurrences are numbered in (seq, token position) order; the message stream must
 arrive in seq order.
@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from roadlens.functions.text import tokens
 from roadlens.operators.words import tokenize, word_count
 from roadlens.sources import keyed_table
+from roadlens.streaming.state import BUCKET, STATE_BUCKETS, bucket_of
 
 # The state functions run in Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,48 +67,53 @@ def merge_minute_totals(updates: DataFrame, table: str) -> None:
 
 
 def _running(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    new = pd.concat(list(batches), ignore_index=True)
-    new = new.sort_values(["seq", "token_no"], kind="stable")
-    total = int(state.get[0]) if state.exists else 0
-    n = len(new)
-    new["count"] = np.arange(total + 1, total + n + 1, dtype="int64")
-    state.update((total + n,))
-    yield new[["seq", "token_no", "word", "count"]]
+    frames = list(batches)
+    new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    order = np.lexsort((new["token_no"].to_numpy(), new["seq"].to_numpy()))
+    new = new.iloc[order].reset_index(drop=True)
+    totals = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+    word = new["word"]
+    prior = word.map(totals).fillna(0).astype("int64").to_numpy()
+    count = prior + new.groupby("word", sort=False).cumcount().to_numpy() + 1
+    last = pd.Series(count, index=word).groupby(level=0).max()
+    totals.update(zip(last.index, last.to_numpy().tolist()))
+    state.update((list(totals.keys()), [int(v) for v in totals.values()]))
+    yield pd.DataFrame(
+        {"seq": new["seq"].to_numpy(), "token_no": new["token_no"].to_numpy(), "word": word.to_numpy(), "count": count}
+    )
 
 
-def running_word_count_stream(messages: DataFrame, text: str = "line") -> DataFrame:
+def running_word_count_stream(messages: DataFrame, text: str = "line", buckets: int = STATE_BUCKETS) -> DataFrame:
     """seq, token_no, word, count (occurrences of the word so far, this one
-    included); append mode.  The state holds one total per word."""
-    toks = tokenize(messages, text, keep=("seq",))
-    return toks.groupBy("word").applyInPandasWithState(
-        _running, RUNNING_SCHEMA, "total BIGINT", "append", GroupStateTimeout.NoTimeout
+    included); append mode.  The state holds each word's total, grouped into
+    ``buckets`` hash buckets of words."""
+    toks = tokenize(messages, text, keep=("seq",)).select("seq", "token_no", "word", bucket_of("word", buckets=buckets))
+    return toks.groupBy(BUCKET).applyInPandasWithState(
+        _running, RUNNING_SCHEMA, "words ARRAY<STRING>, totals ARRAY<BIGINT>", "append", GroupStateTimeout.NoTimeout
     )
 
 
 def _first_seen(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for b in batches:
-        top = b.sort_values(["seq", "token_no"], kind="stable").iloc[:1]
-        if best is None or (int(top["seq"].iloc[0]), int(top["token_no"].iloc[0])) < (
-            int(best["seq"].iloc[0]),
-            int(best["token_no"].iloc[0]),
-        ):
-            best = top
-    if best is not None:
-        state.update((True,))
-        yield best[["word", "seq", "token_no", "sent_at", "host"]]
-
-
-def new_word_stream(messages: DataFrame, text: str = "line") -> DataFrame:
+    frames = list(batches)
+    new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    seen = set(state.get[0]) if state.exists else set()
+    order = np.lexsort((new["token_no"].to_numpy(), new["seq"].to_numpy()))
+    new = new.iloc[order]
+    first = new[~new["word"].isin(seen)].drop_duplicates("word", keep="first")
+    if len(first):
+        seen.update(first["word"].tolist())
+        state.update((sorted(seen),))
+        yield first[["word", "seq", "token_no", "sent_at", "host"]]
+
+
+def new_word_stream(messages: DataFrame, text: str = "line", buckets: int = STATE_BUCKETS) -> DataFrame:
     """Each word once, at its first occurrence: word, seq, token_no, sent_at, host;
-    append mode.  The state holds one flag per word."""
-    toks = tokenize(messages, text, keep=("seq", "sent_at", "host"))
-    return toks.groupBy("word").applyInPandasWithState(
-        _first_seen, NEW_WORD_SCHEMA, "seen BOOLEAN", "append", GroupStateTimeout.NoTimeout
+    append mode.  The state holds the words seen, grouped into hash buckets."""
+    toks = tokenize(messages, text, keep=("seq", "sent_at", "host")).select(
+        "word", "seq", "token_no", "sent_at", "host", bucket_of("word", buckets=buckets)
+    )
+    return toks.groupBy(BUCKET).applyInPandasWithState(
+        _first_seen, NEW_WORD_SCHEMA, "words ARRAY<STRING>", "append", GroupStateTimeout.NoTimeout
     )
 
 
