@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.session import shared_dir
+
 # The summary functions run in Python workers; ship them by value so that the
 # workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,6 +77,7 @@ def heavy_hitters(
     """
     if counters + 1 < 2 / slack:
         raise ValueError("counters must be at least 2 / slack for the error bound")
+    shared_dir(words.sparkSession)
     summaries = words.select("word").mapInPandas(_summarize(counters), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("word").agg(F.sum("count").alias("count")).checkpoint(eager=True)
     total = merged.where(F.col("word").isNull()).select("count").first()

@@ -79,7 +79,9 @@ def running_word_count_in_order(
         .agg(F.count(F.lit(1)).alias("n"))
         .select("word", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     )
-    return ranked.join(offsets, ["block", "word"], "inner").select(
+    # The ranked occurrences are already hash-partitioned and sorted by (block,
+    # word); a merge join reuses both, so only the offsets move.
+    return ranked.join(offsets.hint("merge"), ["block", "word"], "inner").select(
         order, "token_no", "word", (F.col("before") + F.col("rank")).alias("count")
     )
 

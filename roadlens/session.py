@@ -31,13 +31,14 @@ def shared_dir(spark: SparkSession) -> str:
     here.  A folder of our own is set only when the session names none, as in
     local runs and tests.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
         folder = tempfile.mkdtemp(prefix="roadlens-")
         spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's checkpoint folder.
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

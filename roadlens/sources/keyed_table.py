@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.session import shared_dir
+
 BUCKET = "bucket"
 BUCKETS = 64
 
@@ -32,6 +34,7 @@ def merge(updates: DataFrame, path: str, keys: Sequence[str], newest: Column, bu
     """Merge ``updates`` into the table at ``path``, keeping per key the row with the
     greatest ``newest`` (an expression over the table's columns)."""
     spark = updates.sparkSession
+    shared_dir(spark)
     cols = updates.columns
     bucket = F.pmod(F.hash(*keys), F.lit(buckets))
     new = updates.withColumn(BUCKET, bucket)
