@@ -35,7 +35,9 @@ def _seen(seg: Column, first: Column | int) -> Column:
     return F.pow(F.lit(2), seg - first).cast("bigint")
 
 
-def _pass_aggregates(first: Column | int) -> list[Column]:
+def pass_aggregates(first: Column | int) -> list[Column]:
+    """Aggregates of a pass: times, report count, mask of segments seen (bit
+    ``seg - first``), highway and direction of the last report, mean speed."""
     last = F.max_by(F.struct("xway", "dir"), F.struct("time", "seq"))
     return [
         F.min("time").alias("time1"),
@@ -68,7 +70,7 @@ def zone_passes(
     full = (1 << (last_seg - first_seg + 1)) - 1
     return (
         segs.groupBy("vid", sq.SEGMENT_BUCKET, sq.SEGMENT_ROW)
-        .agg(*_pass_aggregates(first_seg))
+        .agg(*pass_aggregates(first_seg))
         .select(
             "vid",
             "time1",
@@ -114,7 +116,7 @@ def section_average_speed_all_sections(
     full = (1 << length) - 1
     return (
         segs.groupBy("vid", "section_start", sq.SEGMENT_BUCKET, sq.SEGMENT_ROW)
-        .agg(*_pass_aggregates(F.col("section_start")))
+        .agg(*pass_aggregates(F.col("section_start")))
         .where(F.col("mask") == full)
         .select(
             "section_start",

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.sections import FIRST_SEGMENT, GAP_SECONDS, LAST_SEGMENT, _pass_aggregates
+from roadlens.operators.sections import FIRST_SEGMENT, GAP_SECONDS, LAST_SEGMENT, pass_aggregates
 from roadlens.operators.speed import usable
 
 WATERMARK_DELAY_SECONDS = 1
@@ -38,7 +38,7 @@ def zone_pass_stream(
         .withColumn("ts", F.timestamp_seconds("time"))
         .withWatermark("ts", f"{delay_seconds} seconds")
         .groupBy("vid", F.session_window("ts", f"{gap} seconds"))
-        .agg(*_pass_aggregates(first_seg))
+        .agg(*pass_aggregates(first_seg))
         .select(
             "vid",
             "time1",

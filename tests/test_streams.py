@@ -120,3 +120,67 @@ def test_stream_equals_batch(spark, small, name):
     df = run(spark, path)
     got = [tuple(r) for r in df.collect()]
     assert diff(got, reference_rows(con, sql, df.columns)) == ""
+
+
+def run_foreach_batches(spark, batches, schema, build, sink, base, mode):
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        stream = spark.readStream.schema(schema).parquet(f"{base}/landing")
+        q = (
+            build(stream)
+            .writeStream.outputMode(mode)
+            .option("checkpointLocation", f"{base}/checkpoint")
+            .foreachBatch(lambda batch, batch_id: sink(batch, f"{base}/out"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+
+
+def test_dedup_drops_copies_in_later_batches(spark, scratch):
+    from roadlens.streaming import reports as stream_reports
+
+    first = [(0, 0, 1, 50, 0, 1, 0, 1, 5), (1, 30, 1, 50, 0, 1, 0, 1, 6)]
+    again = [(1, 30, 1, 50, 0, 1, 0, 1, 6), (2, 60, 1, 50, 0, None, 0, 1, None)]
+    got = run_batches(spark, [first, again], REPORT_SCHEMA, stream_reports.dedup_report_stream, scratch)
+    assert sorted(got) == sorted(first + again[1:])
+
+
+def test_upsert_never_takes_an_older_report(spark, scratch):
+    from roadlens.sources import keyed_table
+    from roadlens.streaming import reports as stream_reports
+
+    batches = [
+        [(0, 100, 1, 50, 0, 1, 0, 1, 5), (1, 10, 2, 50, 0, 1, 0, 1, 5)],
+        [(2, 90, 1, 70, 0, 1, 0, 1, 9), (3, 20, 2, 60, 0, None, 0, 1, 7)],
+        [(3, 20, 2, 60, 0, None, 0, 1, 7)],
+    ]
+    run_foreach_batches(
+        spark,
+        batches,
+        REPORT_SCHEMA,
+        stream_reports.latest_report_stream,
+        stream_reports.upsert_latest_reports,
+        scratch,
+        "update",
+    )
+    table = keyed_table.read(spark, f"{scratch}/out")
+    got = sorted(tuple(r) for r in table.select("seq", "time", "vid", "spd", "xway", "lane", "dir", "seg", "pos").collect())
+    assert got == [(0, 100, 1, 50, 0, 1, 0, 1, 5), (3, 20, 2, 60, 0, None, 0, 1, 7)]
+
+
+def test_running_counts_across_batches(spark, scratch):
+    schema = "seq BIGINT, sent_at TIMESTAMP, host STRING, line STRING"
+    from datetime import datetime
+
+    t = datetime(2027, 1, 4)
+    batches = [[(0, t, "h", "to be to")], [(1, t, "h", "To BE"), (2, t, "h", None)], [(3, t, "h", "to")]]
+    got = run_batches(spark, batches, schema, stream_words.running_word_count_stream, scratch)
+    assert sorted(got) == [
+        (0, 1, "to", 1),
+        (0, 2, "be", 1),
+        (0, 3, "to", 2),
+        (1, 1, "to", 3),
+        (1, 2, "be", 2),
+        (3, 1, "to", 4),
+    ]
