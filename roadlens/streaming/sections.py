@@ -5,6 +5,10 @@ reports, emitted (append mode) once the watermark passes their end.  The
 watermark trails the greatest report time seen by ``delay``; a report whose own
 window [time, time + gap) ended at or before the watermark is dropped by Spark.
 ``late_zone_report_sink`` writes those dropped reports as a side output.
+
+Spark judges lateness per report before merging sessions, so a late report is
+dropped even when it would touch a pass that is still open; raise the delay for
+input that arrives out of time order.
 """
 
 from __future__ import annotations
