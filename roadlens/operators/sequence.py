@@ -77,7 +77,9 @@ def layout(
 
     Runs one aggregation over ``df`` to count rows per key.  Returns ``df`` with a
     ``_bkt`` column (0 for ordinary keys) and the layout to pass to the other
-    functions of this module.
+    functions of this module.  The parameters of up to ``broadcast_keys`` hot keys
+    are brought to the driver and broadcast; with more hot keys they are joined
+    with a shuffle instead.
     """
     keys = tuple(keys)
     order = tuple(ORDERS[by])
@@ -92,9 +94,13 @@ def layout(
         )
         .where(F.col("_n") > target_rows)
     )
-    hot = stats.count()
-    if hot == 0:
+    # At most broadcast_keys + 1 rows come back: enough to tell whether the hot
+    # keys fit in a broadcast, never more.
+    found = stats.limit(broadcast_keys + 1).collect()
+    if not found:
         return df.withColumn(BUCKET, F.lit(0).cast("bigint")), Layout(keys, order, False)
+    if len(found) <= broadcast_keys:
+        stats = F.broadcast(df.sparkSession.createDataFrame(found, stats.schema))
 
     pieces = F.ceil(F.col("_n") / F.lit(target_rows))
     seq_span = F.col("_s1") - F.col("_s0") + 1
@@ -116,8 +122,7 @@ def layout(
         seq_width.alias("_sw"),
         fine.alias("_fine"),
     )
-    side = F.broadcast(params) if hot <= broadcast_keys else params
-    joined = df.join(side, list(keys), "left")
+    joined = df.join(params, list(keys), "left")
     seq_part = _idiv(F.col("seq") - F.col("_s0"), F.col("_sw"))
     if by == "time":
         time_part = _idiv((F.col("time") - F.col("_t0")).cast("bigint"), F.col("_tw"))
