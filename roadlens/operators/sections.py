@@ -54,19 +54,24 @@ def zone_passes(
     first_seg: int = FIRST_SEGMENT,
     last_seg: int = LAST_SEGMENT,
     gap: int = GAP_SECONDS,
+    lay: sq.Layout | None = None,
     **layout_options,
 ) -> DataFrame:
     """All passes through segments ``first_seg``..``last_seg`` with their aggregates:
     vid, time1, time2, reports, segments seen, complete flag, xway and dir of the
-    last report, mean speed."""
+    last report, mean speed.  ``lay`` reuses a layout already applied to
+    ``reports`` (keyed by vid, in time order); its buckets stay valid for the
+    zone's subset of the rows."""
     if last_seg - first_seg >= 62:
         raise ValueError("a zone spans at most 62 segments")
-    zone = (
-        usable(reports)
-        .where(F.col("seg").between(first_seg, last_seg))
-        .select("seq", "time", "vid", "spd", "xway", "dir", "seg")
-    )
-    segs = _gap_segments(zone, ["vid"], gap, **layout_options)
+    cols = ["seq", "time", "vid", "spd", "xway", "dir", "seg"]
+    zone = usable(reports).where(F.col("seg").between(first_seg, last_seg))
+    if lay is None:
+        segs = _gap_segments(zone.select(*cols), ["vid"], gap, **layout_options)
+    else:
+        segs = sq.with_segments(
+            zone.select(*cols, sq.BUCKET), lay, ["time"], lambda cur, prev: cur("time") - prev("time") > gap
+        )
     full = (1 << (last_seg - first_seg + 1)) - 1
     return (
         segs.groupBy("vid", sq.SEGMENT_BUCKET, sq.SEGMENT_ROW)

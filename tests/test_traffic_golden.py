@@ -91,3 +91,18 @@ def test_arrival_order_differs_for_late_reports(spark):
     df2 = spark.createDataFrame(data2, REPORT_SCHEMA)
     assert rows(stops.stopped_vehicles(df2, order="seq")) == [(0, 90, 4, 0, 1, 0, 7)]
     assert rows(stops.stopped_vehicles(df2)) == []
+
+
+@pytest.mark.parametrize("options", LAYOUTS)
+def test_traffic_results_share_one_layout(spark, reports, scratch, options):
+    from roadlens.plans import traffic
+
+    traffic.traffic_report_job(reports, scratch, **options)
+    out = traffic.read_traffic_results(spark, scratch)
+    got = {
+        result: [tuple(v for v in r[1:] if v is not None) for r in out.where(out.result == result).collect()]
+        for result in ["speedfines", "accidents", "avgspeedfines"]
+    }
+    assert diff(got["speedfines"], EXPECTED_SPEEDFINES) == ""
+    assert diff(got["accidents"], EXPECTED_ACCIDENTS) == ""
+    assert diff(got["avgspeedfines"], EXPECTED_AVGSPEEDFINES) == ""
