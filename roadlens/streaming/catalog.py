@@ -9,6 +9,7 @@ All folders are new folders under the shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,20 @@ SLICES = 3
 def _append_run(spark: SparkSession, table: DataFrame, order: str, name: str, build) -> DataFrame:
     base = fresh_dir(spark, name)
     replay = Replay(table, order, f"{base}/landing", SLICES)
-    replay.run(
-        lambda stream: jobs.append_to_files(build(stream), f"{base}/out", f"{base}/checkpoint", available_now=True)
-    )
-    return spark.read.parquet(f"{base}/out")
+    schema = []
+
+    def start(stream):
+        out = build(stream)
+        schema[:] = [out.schema]
+        return jobs.append_to_files(out, f"{base}/out", f"{base}/checkpoint", available_now=True)
+
+    replay.run(start)
+    return spark.read.schema(schema[0]).parquet(f"{base}/out")
+
+
+def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    table = keyed_table.read(spark, path)
+    return table if table is not None else spark.createDataFrame([], schema)
 
 
 def _batch_run(spark: SparkSession, table: DataFrame, order: str, name: str, build, sink, mode: str) -> str:
@@ -106,7 +117,7 @@ def stream_late_zone_reports(spark: SparkSession, folder: str) -> DataFrame:
     )
     try:
         return spark.read.parquet(f"{base}/out/late").drop("batch_id")
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], table.schema)
 
 
@@ -130,7 +141,7 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
         words.merge_word_totals,
         "update",
     )
-    return keyed_table.read(spark, out)
+    return _table_or_empty(spark, out, "word STRING, count BIGINT")
 
 
 def stream_word_count_per_minute(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +154,7 @@ def stream_word_count_per_minute(spark: SparkSession, folder: str) -> DataFrame:
         words.merge_minute_totals,
         "update",
     )
-    return keyed_table.read(spark, out).select("minute", "word", "count")
+    return _table_or_empty(spark, out, "minute TIMESTAMP, word STRING, count BIGINT").select("minute", "word", "count")
 
 
 def vehicle_position_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +167,7 @@ def vehicle_position_upsert(spark: SparkSession, folder: str) -> DataFrame:
         reports.upsert_latest_reports,
         "update",
     )
-    return keyed_table.read(spark, out)
+    return _table_or_empty(spark, out, tb.POSITION_REPORTS)
 
 
 def running_word_count_stream_job(spark: SparkSession, folder: str) -> DataFrame:
