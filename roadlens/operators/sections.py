@@ -35,10 +35,18 @@ def _seen(seg: Column, first: Column | int) -> Column:
     return F.pow(F.lit(2), seg - first).cast("bigint")
 
 
-def pass_aggregates(first: Column | int) -> list[Column]:
+def pass_aggregates(first: Column | int, flagged: bool = True) -> list[Column]:
     """Aggregates of a pass: times, report count, mask of segments seen (bit
-    ``seg - first``), highway and direction of the last report, mean speed."""
-    last = F.max_by(F.struct("xway", "dir"), F.struct("time", "seq"))
+    ``seg - first``), highway and direction of the last report, mean speed.
+
+    ``flagged`` takes the last report from the segment flags of
+    ``sequence.with_segments``; without them (session windows on streams) it is
+    the report with the greatest (time, seq).
+    """
+    if flagged:
+        last = F.struct(sq.final_of("xway").alias("xway"), sq.final_of("dir").alias("dir"))
+    else:
+        last = F.max_by(F.struct("xway", "dir"), F.struct("time", "seq"))
     return [
         F.min("time").alias("time1"),
         F.max("time").alias("time2"),
@@ -156,7 +164,6 @@ def vehicle_trips(reports: DataFrame, gap: int = GAP_SECONDS, **layout_options)
     vid, start and end time, reports, mean speed, first and last segment."""
     df = usable(reports).select("seq", "time", "vid", "spd", "seg")
     segs = _gap_segments(df, ["vid"], gap, **layout_options)
-    order = F.struct("time", "seq")
     return (
         segs.groupBy("vid", sq.SEGMENT_BUCKET, sq.SEGMENT_ROW)
         .agg(
@@ -164,8 +171,8 @@ def vehicle_trips(reports: DataFrame, gap: int = GAP_SECONDS, **layout_options)
             F.max("time").alias("end_time"),
             F.count(F.lit(1)).alias("reports"),
             F.avg("spd").alias("avg_spd"),
-            F.min_by("seg", order).alias("first_seg"),
-            F.max_by("seg", order).alias("last_seg"),
+            sq.first_of("seg").alias("first_seg"),
+            sq.final_of("seg").alias("last_seg"),
         )
         .drop(sq.SEGMENT_BUCKET, sq.SEGMENT_ROW)
     )

@@ -199,6 +199,9 @@ def with_neighbors(
 
 SEGMENT_BUCKET = "_sb"
 SEGMENT_ROW = "_sr"
+# Flags of a segment's first and last row.
+FIRST = "_first"
+FINAL = "_final"
 
 
 def with_segments(
@@ -208,32 +211,36 @@ def with_segments(
     starts: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
 ) -> DataFrame:
     """Cut each key's ordered rows into maximal segments and label every row with
-    its segment (columns ``_sb``, ``_sr``; unique per key).
+    its segment (columns ``_sb``, ``_sr``; unique per key), and flag each
+    segment's first and last row (``_first``, ``_final``).
 
     ``starts(cur, prev)`` says whether a row opens a new segment given accessors
     for its own columns and the previous row's ``cols``; the key's first row always
     opens one.  Grouping by (keys, ``_sb``, ``_sr``) then aggregates segments with
-    partial aggregation, however long a segment is.
+    partial aggregation, however long a segment is; a first or last row's value
+    is ``max(when(_first, value))``, which a hash aggregation can compute.
     """
     cols = list(dict.fromkeys(["seq", *cols]))
-    t = with_neighbors(df, lay, cols, before=1)
-    first = F.col(prev_name("seq")).isNull()
-    start = first | starts(F.col, lambda c: F.col(prev_name(c)))
-    t = t.withColumn("_start", start)
+    t = with_neighbors(df, lay, cols, before=1, after=1)
+    start = F.col(prev_name("seq")).isNull() | starts(F.col, lambda c: F.col(prev_name(c)))
+    # A row is last when the next row would open a segment, judged the same way.
+    final = F.col(next_name("seq")).isNull() | starts(lambda c: F.col(next_name(c)), F.col)
+    t = t.withColumn(FIRST, start).withColumn(FINAL, final)
+    neighbours = [prev_name(c) for c in cols] + [next_name(c) for c in cols]
     if not lay.split:
         w = lay.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         t = t.withColumn(SEGMENT_BUCKET, F.lit(0).cast("bigint")).withColumn(
-            SEGMENT_ROW, F.sum(F.col("_start").cast("bigint")).over(w)
+            SEGMENT_ROW, F.sum(F.col(FIRST).cast("bigint")).over(w)
         )
-        return t.drop("_start", *[prev_name(c) for c in cols])
+        return t.drop(*neighbours)
 
     keys = list(lay.keys)
     # Order by the row number, not the order columns: identical copies tie on
     # those, and a second sort may list them the other way round.
     w = Window.partitionBy(*keys, BUCKET).orderBy(ROWNUM).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    t = t.withColumn("_last", F.max(F.when(F.col("_start"), F.col(ROWNUM))).over(w))
+    t = t.withColumn("_open", F.max(F.when(F.col(FIRST), F.col(ROWNUM))).over(w))
     # Segments that began in an earlier bucket: carry the last start forward.
-    per_bucket = t.groupBy(*keys, BUCKET).agg(F.max(F.when(F.col("_start"), F.col(ROWNUM))).alias("_bl"))
+    per_bucket = t.groupBy(*keys, BUCKET).agg(F.max(F.when(F.col(FIRST), F.col(ROWNUM))).alias("_bl"))
     bw = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
         *keys,
@@ -244,9 +251,19 @@ def with_segments(
     )
     t = t.join(carry.hint("shuffle_hash"), [*keys, BUCKET], "left")
     t = t.withColumn(
-        SEGMENT_BUCKET, F.when(F.col("_last").isNotNull(), F.col(BUCKET)).otherwise(F.col("_carry.b"))
-    ).withColumn(SEGMENT_ROW, F.coalesce(F.col("_last"), F.col("_carry.r")).cast("bigint"))
-    return t.drop("_start", "_last", "_carry", *[prev_name(c) for c in cols])
+        SEGMENT_BUCKET, F.when(F.col("_open").isNotNull(), F.col(BUCKET)).otherwise(F.col("_carry.b"))
+    ).withColumn(SEGMENT_ROW, F.coalesce(F.col("_open"), F.col("_carry.r")).cast("bigint"))
+    return t.drop("_open", "_carry", *neighbours)
+
+
+def first_of(col: str) -> Column:
+    """Aggregate: ``col`` of the segment's first row (after ``with_segments``)."""
+    return F.max(F.when(F.col(FIRST), F.col(col)))
+
+
+def final_of(col: str) -> Column:
+    """Aggregate: ``col`` of the segment's last row (after ``with_segments``)."""
+    return F.max(F.when(F.col(FINAL), F.col(col)))
 
 
 def with_max_before(df: DataFrame, lay: Layout, value: str, out: str) -> DataFrame:

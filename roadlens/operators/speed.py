@@ -102,27 +102,19 @@ def speeding_episodes(reports: DataFrame, limit: int = SPEED_LIMIT, **layout_opt
     )
     df, lay = sq.layout(df, ["vid"], "time", **layout_options)
     segs = sq.with_segments(df, lay, ["fast"], lambda cur, prev: cur("fast") != prev("fast"))
-    first = F.min_by(F.struct("seq", "xway", "dir"), F.struct("time", "seq"))
     return (
         segs.where("fast")
         .groupBy("vid", sq.SEGMENT_BUCKET, sq.SEGMENT_ROW)
         .agg(
-            first.alias("f"),
+            sq.first_of("seq").alias("first_seq"),
             F.min("time").alias("start_time"),
             F.max("time").alias("end_time"),
             F.count(F.lit(1)).alias("reports"),
             F.max("spd").alias("max_spd"),
+            sq.first_of("xway").alias("xway"),
+            sq.first_of("dir").alias("dir"),
         )
-        .select(
-            "vid",
-            F.col("f.seq").alias("first_seq"),
-            "start_time",
-            "end_time",
-            "reports",
-            "max_spd",
-            F.col("f.xway").alias("xway"),
-            F.col("f.dir").alias("dir"),
-        )
+        .drop(sq.SEGMENT_BUCKET, sq.SEGMENT_ROW)
     )
 
 

@@ -42,7 +42,7 @@ def zone_pass_stream(
         .withColumn("ts", F.timestamp_seconds("time"))
         .withWatermark("ts", f"{delay_seconds} seconds")
         .groupBy("vid", F.session_window("ts", f"{gap} seconds"))
-        .agg(*pass_aggregates(first_seg))
+        .agg(*pass_aggregates(first_seg, flagged=False))
         .select(
             "vid",
             "time1",
