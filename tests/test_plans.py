@@ -45,3 +45,13 @@ def test_no_python_in_batch_plans(spark, folder, name):
     p = plan(getattr(catalog, name)(spark, folder))
     for op in ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"]:
         assert op not in p
+
+
+@pytest.mark.parametrize(
+    "name,shuffles",
+    [("speed_violations", 0), ("stopped_vehicles", 1), ("section_average_speed", 1), ("vehicle_trips", 1), ("word_count", 1)],
+)
+def test_shuffle_counts(spark, folder, name, shuffles):
+    p = plan(getattr(catalog, name)(spark, folder))
+    assert p.count("Exchange hashpartitioning") == shuffles
+    assert "SortAggregate" not in p
