@@ -41,3 +41,18 @@ def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return files.select("file", "landed_at", F.posexplode("lines").alias("i", "line")).select(
         "file", (F.col("i") + 1).cast("int").alias("line_no"), "line", "landed_at"
     )
+
+
+# Lines per file that the arrival number leaves room for.
+LINES_PER_FILE = 1_000_000
+
+
+def with_arrival_id(lines: DataFrame) -> DataFrame:
+    """Add ``line_id``, a number that follows arrival order: files by landing time
+    (milliseconds), lines by their number within the file.  Files that land in
+    the same millisecond interleave by line number.  A file may hold at most
+    ``LINES_PER_FILE`` lines."""
+    return lines.withColumn(
+        "line_id",
+        F.unix_millis(F.col("landed_at")) * F.lit(LINES_PER_FILE) + F.col("line_no").cast("bigint"),
+    )
