@@ -77,6 +77,8 @@ def zone_passes(
     if lay is None:
         segs = _gap_segments(zone.select(*cols), ["vid"], gap, **layout_options)
     else:
+        if lay.keys != ("vid",) or lay.order != tuple(sq.ORDERS["time"]):
+            raise ValueError("passes need a layout keyed by vid in time order")
         segs = sq.with_segments(
             zone.select(*cols, sq.BUCKET), lay, ["time"], lambda cur, prev: cur("time") - prev("time") > gap
         )
