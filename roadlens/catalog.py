@@ -78,6 +78,14 @@ def vehicle_trips(spark: SparkSession, folder: str) -> DataFrame:
     return sections.vehicle_trips(tb.position_reports(spark, folder))
 
 
+def segment_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return sections.segment_visits(tb.position_reports(spark, folder))
+
+
+def segment_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    return sections.segment_travel_times(tb.position_reports(spark, folder))
+
+
 def segment_minute_stats(spark: SparkSession, folder: str) -> DataFrame:
     return flow.segment_minute_stats(tb.position_reports(spark, folder))
 

@@ -180,6 +180,47 @@ def vehicle_trips(reports: DataFrame, gap: int = GAP_SECONDS, **layout_options)
     )
 
 
+def segment_visits(reports: DataFrame, gap: int = GAP_SECONDS, **layout_options) -> DataFrame:
+    """Each vehicle's visits to a segment: maximal runs of its consecutive reports
+    (by time, seq) on the same highway, direction and segment, split at gaps over
+    ``gap`` seconds.  vid, xway, dir, seg, first and last time, reports."""
+    df = usable(reports).select("seq", "time", "vid", F.struct("xway", "dir", "seg").alias("place"))
+    df, lay = sq.layout(df, ["vid"], "time", **layout_options)
+
+    def moved(cur, prev):
+        return (cur("place") != prev("place")) | (cur("time") - prev("time") > gap)
+
+    segs = sq.with_segments(df, lay, ["place", "time"], moved)
+    # Every row of a visit has the same place, so it can be part of the grouping.
+    return (
+        segs.groupBy("vid", sq.SEGMENT_BUCKET, sq.SEGMENT_ROW, "place")
+        .agg(
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+            F.count(F.lit(1)).alias("reports"),
+        )
+        .select("vid", "place.xway", "place.dir", "place.seg", "first_time", "last_time", "reports")
+    )
+
+
+def segment_travel_times(reports: DataFrame, gap: int = GAP_SECONDS, **layout_options) -> DataFrame:
+    """Per (xway, dir, seg): the number of vehicle visits, distinct vehicles, and
+    the mean and longest observed time in the segment (last minus first report
+    time of a visit, so a single-report visit counts 0 s)."""
+    visits = segment_visits(reports, gap, **layout_options).withColumn(
+        "seconds", F.col("last_time") - F.col("first_time")
+    )
+    per_vehicle = visits.groupBy("xway", "dir", "seg", "vid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("s"), F.max("seconds").alias("m")
+    )
+    return per_vehicle.groupBy("xway", "dir", "seg").agg(
+        F.sum("n").cast("bigint").alias("visits"),
+        F.count(F.lit(1)).alias("vehicles"),
+        (F.sum("s") / F.sum("n")).alias("avg_seconds"),
+        F.max("m").alias("max_seconds"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the results above.
 
 _ZONE_PASSES_SQL = """
@@ -245,3 +286,33 @@ SELECT vid, min(time) AS start_time, max(time) AS end_time, count(*) AS reports,
        first(seg ORDER BY time, seq) AS first_seg, last(seg ORDER BY time, seq) AS last_seg
 FROM g GROUP BY vid, trip
 """
+
+_SEGMENT_VISIT_RUNS_SQL = """
+WITH b AS (
+  SELECT *, CASE WHEN LAG(seq) OVER w IS NULL
+                   OR xway <> LAG(xway) OVER w OR dir <> LAG(dir) OVER w OR seg <> LAG(seg) OVER w
+                   OR time - LAG(time) OVER w > 31 THEN 1 ELSE 0 END AS brk
+  FROM position_reports WHERE spd IS NOT NULL AND pos IS NOT NULL
+  WINDOW w AS (PARTITION BY vid ORDER BY time, seq)
+), g AS (
+  SELECT *, SUM(brk) OVER (PARTITION BY vid ORDER BY time, seq ROWS UNBOUNDED PRECEDING) AS visit
+  FROM b
+), v AS (
+  SELECT vid, first(xway ORDER BY time, seq) AS xway, first(dir ORDER BY time, seq) AS dir,
+         first(seg ORDER BY time, seq) AS seg, max(time) - min(time) AS seconds
+  FROM g GROUP BY vid, visit
+)
+"""
+
+SEGMENT_TRAVEL_TIMES_SQL = _SEGMENT_VISIT_RUNS_SQL + """
+SELECT xway, dir, seg, count(*) AS visits, count(DISTINCT vid) AS vehicles,
+       CAST(sum(seconds) AS DOUBLE) / count(*) AS avg_seconds, max(seconds) AS max_seconds
+FROM v GROUP BY xway, dir, seg
+"""
+
+SEGMENT_VISITS_SQL = _SEGMENT_VISIT_RUNS_SQL.replace(
+    "max(time) - min(time) AS seconds",
+    "min(time) AS first_time, max(time) AS last_time, count(*) AS reports",
+) + """
+SELECT vid, xway, dir, seg, first_time, last_time, reports FROM v
+"""
