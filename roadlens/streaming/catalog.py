@@ -88,6 +88,12 @@ def stream_stopped_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_stop_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return _append_run(
+        spark, tb.position_reports(spark, folder), "seq", "stream-stop-incidents", stops.stop_incident_stream
+    )
+
+
 def stream_zone_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return _append_run(
         spark, tb.position_reports(spark, folder), "seq", "stream-zone-sessions", sections.zone_session_stream

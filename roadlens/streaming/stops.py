@@ -83,3 +83,96 @@ def stopped_vehicle_stream(reports: DataFrame, n: int = STOP_REPORTS, buckets: i
     return df.groupBy(BUCKET).applyInPandasWithState(
         _windows(n), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+
+
+INCIDENT_SCHEMA = (
+    "vid INT, first_seq BIGINT, pos INT, xway INT, seg INT, dir INT, start_time INT, end_time INT, reports BIGINT"
+)
+_RUN_FIELDS = ["vid", "first_seq", "pos", "xway", "seg", "dir", "start_time", "end_time", "reports"]
+RUN_STATE_SCHEMA = ", ".join(
+    f"{f} ARRAY<{'BIGINT' if f in ('first_seq', 'reports') else 'INT'}>" for f in _RUN_FIELDS
+)
+
+
+def _incidents(n: int):
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        frames = list(batches)
+        new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        # Each new report is a run piece of length one; saved open runs are pieces
+        # too and come first, so that a vehicle's new reports continue them.
+        pieces = {
+            "vid": new["vid"].to_numpy("int64"),
+            "first_seq": new["seq"].to_numpy("int64"),
+            "pos": new["pos"].to_numpy("int64"),
+            "xway": new["xway"].to_numpy("int64"),
+            "seg": new["seg"].to_numpy("int64"),
+            "dir": new["dir"].to_numpy("int64"),
+            "start_time": new["time"].to_numpy("int64"),
+            "end_time": new["time"].to_numpy("int64"),
+            "reports": np.ones(len(new), dtype="int64"),
+        }
+        saved_first = np.zeros(len(new), dtype="int64")
+        if state.exists:
+            saved = [np.asarray(v, dtype="int64") for v in state.get]
+            pieces = {f: np.concatenate([s, pieces[f]]) for f, s in zip(_RUN_FIELDS, saved)}
+            saved_first = np.concatenate([np.full(len(saved[0]), -1, dtype="int64"), saved_first])
+        order = np.lexsort((pieces["first_seq"], saved_first, pieces["vid"]))
+        pieces = {f: a[order] for f, a in pieces.items()}
+        vid, pos = pieces["vid"], pieces["pos"]
+        if len(vid) == 0:
+            return
+        starts = np.ones(len(vid), dtype=bool)
+        starts[1:] = (vid[1:] != vid[:-1]) | (pos[1:] != pos[:-1])
+        at = np.flatnonzero(starts)
+        runs = {f: pieces[f][at] for f in ["vid", "first_seq", "pos", "xway", "seg", "dir"]}
+        runs["start_time"] = np.minimum.reduceat(pieces["start_time"], at)
+        runs["end_time"] = np.maximum.reduceat(pieces["end_time"], at)
+        runs["reports"] = np.add.reduceat(pieces["reports"], at)
+        # The last run of each vehicle may still grow; all others are closed.
+        rv = runs["vid"]
+        is_open = np.ones(len(rv), dtype=bool)
+        is_open[:-1] = rv[:-1] != rv[1:]
+        state.update(tuple([int(x) for x in runs[f][is_open]] for f in _RUN_FIELDS))
+        done = ~is_open & (runs["reports"] >= n)
+        if done.any():
+            out = {f: runs[f][done] for f in _RUN_FIELDS}
+            yield pd.DataFrame(
+                {f: out[f].astype("int64" if f in ("first_seq", "reports") else "int32") for f in _RUN_FIELDS}
+            )
+
+    return step
+
+
+def stop_incident_stream(reports: DataFrame, n: int = STOP_REPORTS, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Stop incidents from a stream of position reports in arrival (seq) order: one
+    row per maximal run of at least ``n`` equal positions of a vehicle, emitted when
+    the vehicle reports another position (the run is then closed).  vid, first_seq,
+    pos, xway, seg and dir of the first report, start and end time, run length.
+    Append mode; the state holds each vehicle's open run."""
+    df = usable(reports).select(*_FIELDS, bucket_of("vid", buckets=buckets))
+    return df.groupBy(BUCKET).applyInPandasWithState(
+        _incidents(n), INCIDENT_SCHEMA, RUN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the final result
+# of the incident stream over a whole table: incidents in arrival order whose run
+# was closed by a later report of the vehicle.
+
+STREAM_STOP_INCIDENTS_SQL = """
+WITH r AS (
+  SELECT *, LAG(pos) OVER (PARTITION BY vid ORDER BY seq) AS prev_pos
+  FROM position_reports WHERE spd IS NOT NULL AND pos IS NOT NULL
+), g AS (
+  SELECT *, SUM(CASE WHEN prev_pos IS NULL OR prev_pos <> pos THEN 1 ELSE 0 END)
+              OVER (PARTITION BY vid ORDER BY seq ROWS UNBOUNDED PRECEDING) AS run
+  FROM r
+), x AS (
+  SELECT *, MAX(run) OVER (PARTITION BY vid) AS last_run FROM g
+)
+SELECT vid, first(seq ORDER BY seq) AS first_seq, first(pos ORDER BY seq) AS pos,
+       first(xway ORDER BY seq) AS xway, first(seg ORDER BY seq) AS seg, first(dir ORDER BY seq) AS dir,
+       min(time) AS start_time, max(time) AS end_time, count(*) AS reports
+FROM x WHERE run < last_run
+GROUP BY vid, run HAVING count(*) >= 4
+"""

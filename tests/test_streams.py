@@ -184,3 +184,24 @@ def test_running_counts_across_batches(spark, scratch):
         (1, 2, "be", 2),
         (3, 1, "to", 4),
     ]
+
+
+def test_stop_incident_stream_equals_closed_batch_incidents(spark, small):
+    """Streamed incidents are the batch incidents in arrival order, except each
+    vehicle's last run, which is still open at the end of the stream."""
+    path, con = small
+    df = streams.stream_stop_incidents(spark, path)
+    got = [tuple(r) for r in df.collect()]
+    assert diff(got, reference_rows(con, stream_stops.STREAM_STOP_INCIDENTS_SQL, df.columns)) == ""
+
+
+def test_stop_incidents_across_batches(spark, scratch):
+    from roadlens.streaming import stops as stream_stops
+
+    # Made-up reports of one vehicle: a run of five equal positions cut over three
+    # batches, then a move that closes it; a second run of three stays short.
+    rows = [(i, 30 * i, 5, 0, 0, 1, 0, 7, 100) for i in range(5)] + [(5, 150, 5, 0, 0, 1, 0, 7, 200)]
+    rows += [(6, 180, 5, 0, 0, 1, 0, 7, 200), (7, 210, 5, 0, 0, 1, 0, 7, 200), (8, 240, 5, 0, 0, 1, 0, 7, 300)]
+    batches = [rows[:2], rows[2:4], rows[4:7], rows[7:]]
+    got = run_batches(spark, batches, REPORT_SCHEMA, stream_stops.stop_incident_stream, scratch)
+    assert got == [(5, 0, 100, 0, 7, 0, 0, 120, 5)]
