@@ -80,7 +80,7 @@ def zone_passes(
         if lay.keys != ("vid",) or lay.order != tuple(sq.ORDERS["time"]):
             raise ValueError("passes need a layout keyed by vid in time order")
         segs = sq.with_segments(
-            zone.select(*cols, sq.BUCKET), lay, ["time"], lambda cur, prev: cur("time") - prev("time") > gap
+            zone.select(*cols, *sq.layout_columns(lay)), lay, ["time"], lambda cur, prev: cur("time") - prev("time") > gap
         )
     full = (1 << (last_seg - first_seg + 1)) - 1
     return (

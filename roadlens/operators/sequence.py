@@ -34,6 +34,8 @@ TARGET_ROWS = 2_000_000
 BROADCAST_KEYS = 200_000
 
 BUCKET = "_bkt"
+# True on the rows of split (hot) keys; only they ever need values across buckets.
+HOT = "_hot"
 ROWNUM = "_rn"
 ROWCOUNT = "_cnt"
 _SHIFT = 1 << 31
@@ -129,10 +131,17 @@ def layout(
         bucket = time_part * F.lit(_SHIFT) + F.when(F.col("_fine"), seq_part).otherwise(F.lit(0))
     else:
         bucket = seq_part
-    out = joined.withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("bigint")))
+    out = joined.withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("bigint"))).withColumn(
+        HOT, F.col("_sw").isNotNull()
+    )
     return out.drop("_t0", "_s0", "_tw", "_sw", "_fine"), Layout(keys, order, True)
 
 
+def layout_columns(lay: Layout) -> list[str]:
+    """The columns ``layout`` adds, to keep when reusing a laid-out DataFrame."""
+    return [BUCKET, HOT] if lay.split else [BUCKET]
+
+
 def prev_name(col: str, j: int = 1) -> str:
     return f"prev{j}_{col}"
 
@@ -165,13 +174,13 @@ def with_neighbors(
     if not lay.split:
         return t
 
-    # Rows near either end of a bucket, renumbered across buckets: their lag/lead
-    # there reaches into the neighbouring buckets.
+    # Rows near either end of a bucket of a hot key, renumbered across buckets:
+    # their lag/lead there reaches into the neighbouring buckets.  An ordinary key
+    # is a single bucket, so its in-bucket values are already final.
     m = max(before, after)
     keys = list(lay.keys)
-    edges = t.where((F.col(ROWNUM) <= m) | (F.col(ROWNUM) > F.col(ROWCOUNT) - m)).select(
-        *keys, BUCKET, ROWNUM, ROWCOUNT, *cols
-    )
+    near_edge = (F.col(ROWNUM) <= m) | (F.col(ROWNUM) > F.col(ROWCOUNT) - m)
+    edges = t.where(F.col(HOT) & near_edge).select(*keys, BUCKET, ROWNUM, ROWCOUNT, *cols)
     ew = Window.partitionBy(*keys).orderBy(BUCKET, ROWNUM)
     vals = [F.lag(c, j).over(ew).alias("_e" + prev_name(c, j)) for c in cols for j in range(1, before + 1)]
     vals += [F.lead(c, j).over(ew).alias("_e" + next_name(c, j)) for c in cols for j in range(1, after + 1)]
@@ -227,20 +236,24 @@ def with_segments(
     final = F.col(next_name("seq")).isNull() | starts(lambda c: F.col(next_name(c)), F.col)
     t = t.withColumn(FIRST, start).withColumn(FINAL, final)
     neighbours = [prev_name(c) for c in cols] + [next_name(c) for c in cols]
+    # A range frame takes in the rows that tie on the order, which are identical
+    # copies: only the first of them can open a segment, so all of them land in
+    # the same segment whichever way a sort lists them, and the frame needs no
+    # sort beyond the one the neighbours already used.
+    w = lay.window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     if not lay.split:
-        w = lay.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         t = t.withColumn(SEGMENT_BUCKET, F.lit(0).cast("bigint")).withColumn(
             SEGMENT_ROW, F.sum(F.col(FIRST).cast("bigint")).over(w)
         )
         return t.drop(*neighbours)
 
     keys = list(lay.keys)
-    # Order by the row number, not the order columns: identical copies tie on
-    # those, and a second sort may list them the other way round.
-    w = Window.partitionBy(*keys, BUCKET).orderBy(ROWNUM).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     t = t.withColumn("_open", F.max(F.when(F.col(FIRST), F.col(ROWNUM))).over(w))
-    # Segments that began in an earlier bucket: carry the last start forward.
-    per_bucket = t.groupBy(*keys, BUCKET).agg(F.max(F.when(F.col(FIRST), F.col(ROWNUM))).alias("_bl"))
+    # Segments of a hot key that began in an earlier bucket: carry the last start
+    # forward.  An ordinary key's first row always opens a segment.
+    per_bucket = (
+        t.where(F.col(HOT)).groupBy(*keys, BUCKET).agg(F.max(F.when(F.col(FIRST), F.col(ROWNUM))).alias("_bl"))
+    )
     bw = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
         *keys,
@@ -276,7 +289,7 @@ def with_max_before(df: DataFrame, lay: Layout, value: str, out: str) -> DataFra
     if not lay.split:
         return t
     keys = list(lay.keys)
-    per_bucket = t.groupBy(*keys, BUCKET).agg(F.max(value).alias("_bm"))
+    per_bucket = t.where(F.col(HOT)).groupBy(*keys, BUCKET).agg(F.max(value).alias("_bm"))
     bw = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, BUCKET, F.max("_bm").over(bw).alias("_carry"))
     t = t.join(carry.hint("shuffle_hash"), [*keys, BUCKET], "left")
