@@ -36,9 +36,7 @@ def _with_lateness(reports: DataFrame, **layout_options) -> DataFrame:
     the first of identical copies."""
     df = reports.select(*ALL_COLUMNS)
     df, lay = sq.layout(df, ["vid"], "seq", **layout_options)
-    df = sq.with_max_before(df, lay, "time", "max_earlier_time")
-    first_copy = F.coalesce(F.lag("seq").over(lay.window) != F.col("seq"), F.lit(True))
-    return df.withColumn("first_copy", first_copy)
+    return sq.with_max_before(df, lay, "time", "max_earlier_time", first_flag="first_copy")
 
 
 def late_reports(reports: DataFrame, **layout_options) -> DataFrame:

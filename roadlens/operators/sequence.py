@@ -11,8 +11,9 @@ needs from a neighbouring bucket are exchanged through a small table of bucket
 edges (at most ``2 m`` rows per bucket for a lookahead/lookbehind of ``m``).
 
 Buckets are a monotone function of the order, so (bucket, row number in bucket)
-orders rows exactly as the global order does.  When no key is hot, the plain
-per-key window is used and the results are the same.
+orders rows exactly as the global order does.  Rows of ordinary keys always take
+the plain per-key window (one shuffle, one sort); only the rows of hot keys go
+through buckets and edges, and the two parts are put together with a union.
 
 Two orders are supported: ``"time"`` orders a key's rows by (time, seq) and
 ``"seq"`` by seq alone (arrival order).  Rows that tie on the order are identical
@@ -150,7 +151,7 @@ def next_name(col: str, j: int = 1) -> str:
     return f"next{j}_{col}"
 
 
-def with_neighbors(
+def _neighbors(
     df: DataFrame,
     lay: Layout,
     cols: Sequence[str],
@@ -213,7 +214,7 @@ FIRST = "_first"
 FINAL = "_final"
 
 
-def with_segments(
+def _segments(
     df: DataFrame,
     lay: Layout,
     cols: Sequence[str],
@@ -230,7 +231,7 @@ def with_segments(
     is ``max(when(_first, value))``, which a hash aggregation can compute.
     """
     cols = list(dict.fromkeys(["seq", *cols]))
-    t = with_neighbors(df, lay, cols, before=1, after=1)
+    t = _neighbors(df, lay, cols, before=1, after=1)
     start = F.col(prev_name("seq")).isNull() | starts(F.col, lambda c: F.col(prev_name(c)))
     # A row is last when the next row would open a segment, judged the same way.
     final = F.col(next_name("seq")).isNull() | starts(lambda c: F.col(next_name(c)), F.col)
@@ -279,13 +280,14 @@ def final_of(col: str) -> Column:
     return F.max(F.when(F.col(FINAL), F.col(col)))
 
 
-def with_max_before(df: DataFrame, lay: Layout, value: str, out: str) -> DataFrame:
-    """Add ``out``: the greatest ``value`` among the key's rows with a strictly
-    smaller order value (null when there is none).  Requires a single integer
-    order column (the ``"seq"`` order)."""
+def _max_before(df: DataFrame, lay: Layout, value: str, out: str, first_flag: str | None = None) -> DataFrame:
     (order,) = lay.order
     w = lay.window.rangeBetween(Window.unboundedPreceding, -1)
     t = df.withColumn(out, F.max(value).over(w))
+    if first_flag:
+        # Rows with equal order values share a bucket, so the row before within
+        # the bucket tells whether this row's order value is new.
+        t = t.withColumn(first_flag, F.coalesce(F.lag(order).over(lay.window) != F.col(order), F.lit(True)))
     if not lay.split:
         return t
     keys = list(lay.keys)
@@ -294,3 +296,62 @@ def with_max_before(df: DataFrame, lay: Layout, value: str, out: str) -> DataFra
     carry = per_bucket.select(*keys, BUCKET, F.max("_bm").over(bw).alias("_carry"))
     t = t.join(carry.hint("shuffle_hash"), [*keys, BUCKET], "left")
     return t.withColumn(out, F.greatest(F.col(out), F.col("_carry"))).drop("_carry")
+
+
+def _plain(lay: Layout) -> Layout:
+    return Layout(lay.keys, lay.order, False)
+
+
+def _by_heat(df: DataFrame, lay: Layout, run) -> DataFrame:
+    """Run ``run(part, layout)`` on the rows of ordinary keys with the plain
+    per-key layout and on the rows of hot keys with the bucketed one, and put the
+    two together.  Ordinary keys thus never pay for the bucket edges."""
+    if not lay.split:
+        return run(df, lay)
+    cold = run(df.where(~F.col(HOT)), _plain(lay))
+    hot = run(df.where(F.col(HOT)), lay).drop(ROWNUM, ROWCOUNT)
+    return cold.unionByName(hot)
+
+
+def with_neighbors(
+    df: DataFrame,
+    lay: Layout,
+    cols: Sequence[str],
+    before: int = 0,
+    after: int = 0,
+) -> DataFrame:
+    """Add ``prev{j}_{c}`` / ``next{j}_{c}``: column ``c`` of the row ``j`` places
+    before / after in the key's order (null at the key's ends).
+
+    Equal to ``lag``/``lead`` over ``Window.partitionBy(keys).orderBy(order)``.
+    """
+    return _by_heat(df, lay, lambda part, layout: _neighbors(part, layout, cols, before, after))
+
+
+def with_segments(
+    df: DataFrame,
+    lay: Layout,
+    cols: Sequence[str],
+    starts: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
+) -> DataFrame:
+    """Cut each key's ordered rows into maximal segments and label every row with
+    its segment (columns ``_sb``, ``_sr``; unique per key), and flag each
+    segment's first and last row (``_first``, ``_final``).
+
+    ``starts(cur, prev)`` says whether a row opens a new segment given accessors
+    for its own columns and the previous row's ``cols``; the key's first row always
+    opens one.  Grouping by (keys, ``_sb``, ``_sr``) then aggregates segments with
+    partial aggregation, however long a segment is; a first or last row's value
+    is ``max(when(_first, value))``, which a hash aggregation can compute.
+    """
+    return _by_heat(df, lay, lambda part, layout: _segments(part, layout, cols, starts))
+
+
+def with_max_before(
+    df: DataFrame, lay: Layout, value: str, out: str, first_flag: str | None = None
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among the key's rows with a strictly
+    smaller order value (null when there is none).  Requires a single integer
+    order column (the ``"seq"`` order).  ``first_flag`` names an optional column
+    that is true on the first of the rows sharing an order value."""
+    return _by_heat(df, lay, lambda part, layout: _max_before(part, layout, value, out, first_flag))
