@@ -20,7 +20,6 @@ FIRST_SEGMENT = 52
 LAST_SEGMENT = 56
 GAP_SECONDS = 31
 SECTION_LENGTH = 5
-SEGMENTS_ON_ROAD = 100
 
 AVERAGE_SPEED_COLUMNS = ["time1", "time2", "vid", "xway", "dir", "avg_spd"]
 
