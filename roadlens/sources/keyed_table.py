@@ -49,8 +49,11 @@ def merge(updates: DataFrame, path: str, keys: Sequence[str], newest: Column, bu
     else:
         both = new
     keep = F.max_by(F.struct(*cols), newest)
+    # One task per bucket: the aggregation reuses this partitioning, and each
+    # bucket is written as one file.
     merged = (
-        both.groupBy(*keys, BUCKET)
+        both.repartition(buckets, BUCKET)
+        .groupBy(*keys, BUCKET)
         .agg(keep.alias("r"))
         .select(*[F.col(f"r.{c}").alias(c) for c in cols], BUCKET)
         .checkpoint(eager=True)
