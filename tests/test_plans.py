@@ -49,7 +49,15 @@ def test_no_python_in_batch_plans(spark, folder, name):
 
 @pytest.mark.parametrize(
     "name,shuffles",
-    [("speed_violations", 0), ("stopped_vehicles", 1), ("section_average_speed", 1), ("vehicle_trips", 1), ("word_count", 1)],
+    [
+        ("speed_violations", 0),
+        ("stopped_vehicles", 1),
+        ("section_average_speed", 1),
+        ("vehicle_trips", 1),
+        ("segment_visits", 1),
+        ("segment_travel_times", 2),
+        ("word_count", 1),
+    ],
 )
 def test_shuffle_counts(spark, folder, name, shuffles):
     p = plan(getattr(catalog, name)(spark, folder))
