@@ -153,8 +153,8 @@ def mix_documents(
         .agg(F.min("shard").alias("shard"), F.max("size").alias("size"), F.sum("words").alias("words"), F.sort_array(F.collect_list(F.struct("first", "words"))).alias("parts"))
     )
     parts = F.regexp_extract_all(docs["text"], F.lit(f"{WORD}{WHITE_SPACE}*"), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(parts, (p["first"] + 1).cast("int"), p["words"].cast("int")))), "")
-    text = F.when(F.col("words") == F.col("size"), docs["text"]).otherwise(cut)
+    cut = F.array_join(F.flatten(F.transform(taken["parts"], lambda p: F.slice(parts, (p["first"] + 1).cast("int"), p["words"].cast("int")))), "")
+    text = F.when(taken["words"] == taken["size"], docs["text"]).otherwise(cut)
     joined = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("taken_doc"))).withColumn("mixed_text", text)
     made = {"text": F.col("mixed_text"), "n_chars": F.length("mixed_text").cast("long")}
     return joined.select(*[made[c].alias(c) if c in made else docs[c] for c in docs.columns])

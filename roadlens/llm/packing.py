@@ -123,7 +123,7 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], length: int = 2048,
 
 def position_ids(cu_seqlens: list[int], resets: list[int]) -> np.ndarray:
     """Positions of a sequence's tokens, starting anew with each segment."""
-    return np.concatenate([np.arange(r, r + b - a) for a, b, r in zip(cu_seqlens, cu_seqlens[1:], resets, strict=True)])
+    return np.concatenate([np.arange(r, r + b - a) for a, b, r in zip(cu_seqlens[:-1], cu_seqlens[1:], resets, strict=True)])
 
 
 def write_packed(packed: DataFrame, path: str) -> None:

@@ -133,7 +133,8 @@ def learn_words(channel: Channel, texts: list[str], labels: list[int], least: fl
 
     A document counts once for a word, and documents in which the same word stands
     before it count as one, so neither long documents nor copies make their words look
-    toxic.  The log odds must exceed ``least`` after two standard errors.
+    toxic.  It must count three times at least, and its log odds must exceed ``least``
+    after two standard errors.
     """
     contexts = (defaultdict(set), defaultdict(set))
     for text, label in zip(texts, labels, strict=True):
@@ -152,7 +153,7 @@ def learn_words(channel: Channel, texts: list[str], labels: list[int], least: fl
     for word, seen in toxic.items():
         t, n = len(seen) + 0.5, len(clean.get(word, ())) + 0.5
         odds = math.log(t / n_toxic) - math.log(n / n_clean)
-        if len(word) > 2 and odds - 2 * math.sqrt(1 / t + 1 / n) > least:
+        if len(word) > 2 and len(seen) > 2 and odds - 2 * math.sqrt(1 / t + 1 / n) > least:
             weights[word] = odds
     share = (sum(labels) + 0.5) / (len(labels) + 1)
     return ToxicWords(channel, weights, math.log(share / (1 - share)) - 1)
