@@ -112,7 +112,8 @@ def pieces(placed: DataFrame, slots: DataFrame) -> DataFrame:
     )
     begin = F.greatest(F.col("start"), F.col("block") * F.col("block_len"))
     end = F.least(F.col("start") + F.col("size"), F.col("block") * F.col("block_len") + F.coalesce("use", F.lit(0)))
-    return cut.join(slots, ["sid", "block"], "left").withColumn("first", begin - F.col("start")).withColumn(
+    # The slots grow with the input, which Spark can't tell from the few rows they are made of.
+    return cut.join(slots.hint("merge"), ["sid", "block"], "left").withColumn("first", begin - F.col("start")).withColumn(
         "words", F.greatest(F.coalesce(end - begin, F.lit(0)), F.lit(0))
     )
 
