@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import text_of
+from roadlens.llm.common import store, text_of
 
 LEADING = 2
 RUNS = 4
@@ -57,7 +57,7 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 4) -> DataFrame:
     there, counted anew, plus dropped_lines.  Null texts stay null, and a text of
     which all lines go is empty.  doc_id must be unique; rows with a null doc_id stay as they are.
     """
-    found = line_templates(docs.where(docs["doc_id"].isNotNull()), min_tokens)
+    found = store(line_templates(docs.where(docs["doc_id"].isNotNull()), min_tokens), "line-templates")
     recurring = (
         found.groupBy("template")
         .agg(

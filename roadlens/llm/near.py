@@ -1,11 +1,11 @@
 """Near-duplicate documents by a chosen-path similarity join on word shingles.
 
 Every text is reduced to its set of word shingles and to minwise tokens of that set.
-A tree puts documents with an equal minwise token into one node.  Nodes that are still
-large branch again, each time on two more tokens that the node's path selects, so
+A tree puts documents with two equal minwise tokens into one node.  Nodes that are still
+large branch again, into two nodes on further tokens that the node's path selects, so
 similar documents stay together in at least one branch while others part.  Small nodes
 are compared exhaustively.  Several independent trees bring the recall of a pair at the
-threshold above 0.9999.
+threshold above 0.999.
 
 Large groups of near copies never part.  All documents of a node are therefore first
 compared with its smallest member, which costs one link each.  What that settles is one
@@ -20,14 +20,15 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.common import broadcast_if_small, keep, text_of
 
-TREES = 8
-DEPTH = 4  # levels at which a large node branches
-TOKENS = 4 * TREES
+TREES = 12
+DEPTH = 4  # levels of a tree
+TOKENS = 64
+OTHER_BITS = 30  # of 128 sketch bits that similar sets may differ in
 SMALL = 48  # documents of a node that are compared exhaustively
 
 _RANDOM = np.random.default_rng(11)
@@ -81,7 +82,7 @@ def shingle_set(text: str, width: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, digest (128 bits of the set) and tokens (its minwise tokens) of every row."""
+    """doc_id, n_shingles, digest (128 bits of the set), tokens (its minwise tokens) and s1, s2 (two bits of each) of every row."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -89,22 +90,24 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
             for text in batch["text"]:
                 s = shingle_set(text, width)
                 tokens = [int((s * f).min() >> np.uint64(33)) for f in FACTORS] if len(s) else []
-                rows.append((len(s), blake2b(s.tobytes(), digest_size=16).hexdigest(), tokens))
-            made = pd.DataFrame(rows, columns=["n_shingles", "digest", "tokens"])
+                bits = sum((t & 3) << (2 * i) for i, t in enumerate(tokens)).to_bytes(16, "little")
+                s1, s2 = np.frombuffer(bits, "<i8").tolist()
+                rows.append((len(s), blake2b(s.tobytes(), digest_size=16).hexdigest(), tokens, s1, s2))
+            made = pd.DataFrame(rows, columns=["n_shingles", "digest", "tokens", "s1", "s2"])
             made.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
             yield made
 
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs).alias("text"))
-    return rows.mapInPandas(sign, "doc_id long, n_shingles long, digest string, tokens array<int>")
+    return rows.mapInPandas(sign, "doc_id long, n_shingles long, digest string, tokens array<int>, s1 long, s2 long")
 
 
-def likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that can reach the threshold by their sizes and share at least half of their minwise tokens."""
-    side = lambda x: sets.select(F.col("rep").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("tokens").alias(f"t_{x}"))
-    both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    shared = F.size(F.filter(F.zip_with("t_a", "t_b", lambda x, y: x == y), lambda same: same))
-    return both.where(fits & (shared >= TOKENS // 2)).select("a", "b")
+def alike(x: dict, y: dict, percent: int) -> Column:
+    """Whether two sets may reach the threshold: sizes within it, and few different sketch bits.
+
+    Similarities of 0.8 and more differ in at most OTHER_BITS of 128 bits, but for about one pair in ten thousand.
+    """
+    sizes = 100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"])
+    return sizes & (F.bit_count(x["s1"].bitwiseXOR(y["s1"])) + F.bit_count(x["s2"].bitwiseXOR(y["s2"])) <= OTHER_BITS)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -150,14 +153,15 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def tree_nodes(sets: DataFrame) -> DataFrame:
-    """The first level of all trees: one row (node, rep) per document and tree, in nodes of two or more."""
-    roots = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.get("tokens", t)))
-    return sets.select("rep", F.explode(roots).alias("node"))
+def branch(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Put the members of each node into two new ones, each by two tokens that the node selects."""
+    pick = lambda i: F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
+    ways = F.array(*[F.xxhash64("node", pick(i), F.get("tokens", pick(i)), pick(i + 1), F.get("tokens", pick(i + 1))) for i in (0, 2)])
+    return members.select("node", "rep").join(sets, "rep").select("rep", "n", "s1", "s2", F.explode(ways).alias("node")).distinct()
 
 
 def open_nodes(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members (node, rep, component, size, main) of nodes that still hold several components; main is the leader's."""
+    """Members of nodes that still hold several components, with their component, the node's size and its leader's component."""
     own = nodes.join(labels.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     mixed = own.groupBy("node").agg(
         F.count(F.lit(1)).alias("size"), F.min("component").alias("least"), F.max("component").alias("most"), F.min(F.struct("rep", "component"))["component"].alias("main")
@@ -176,30 +180,33 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     signed = keep(signatures(docs, width))
     usable = signed.where("n_shingles > 0 and doc_id is not null")
-    sets = keep(usable.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens")))
-    nodes = keep(tree_nodes(sets))
-    leaders = nodes.groupBy("node").agg(F.min("rep").alias("a"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    stars = nodes.join(leaders, "node").where("rep != a").select("a", F.col("rep").alias("b"))
-    links = confirmed(likely(stars, sets, percent), docs, width, percent)
-    labels = components(links)
-
-    pairs = None
-    for level in range(DEPTH + 1):
+    first = [F.first(c).alias(c) for c in ("tokens", "s1", "s2")]
+    sets = keep(usable.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), *first))
+    roots = F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(2 * t)), F.get("tokens", F.lit(2 * t + 1))) for t in range(TREES)])
+    nodes = keep(sets.select("rep", "n", "s1", "s2", F.explode(roots).alias("node")))
+    links, pairs = None, None
+    for level in range(DEPTH):
+        leader = F.min(F.struct("rep", "n", "s1", "s2")).alias("leader")
+        led = nodes.join(nodes.groupBy("node").agg(leader, F.count(F.lit(1)).alias("size")).where("size > 1"), "node")
+        own, lead = ({c: F.col(f"{at}{c}") for c in ("rep", "n", "s1", "s2")} for at in ("", "leader."))
+        stars = led.where((own["rep"] != lead["rep"]) & alike(own, lead, percent)).select(lead["rep"].alias("a"), own["rep"].alias("b"))
+        new = confirmed(stars.distinct(), docs, width, percent)
+        links = new if links is None else links.union(new)
+        labels = components(links)
+
         left = keep(open_nodes(nodes, labels))
-        ready = left if level == DEPTH else left.where(F.col("size") <= SMALL)
+        ready = left if level == DEPTH - 1 else left.where(F.col("size") <= SMALL)
         # A pair needs a member outside the leader's component; the others are connected already.
-        outside = ready.where("component != main").select("node", F.col("rep").alias("x"), F.col("component").alias("c"))
-        met = outside.join(ready.select("node", "rep", "component", "main"), "node").where(
-            (F.col("c") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("rep")))
-        )
-        found = met.select(F.least("x", "rep").alias("a"), F.greatest("x", "rep").alias("b"))
-        found = keep(likely(found, sets, percent))
+        x, y = ready.where("component != main").alias("x"), ready.alias("y")
+        xs, ys = ({c: F.col(f"{at}.{c}") for c in ("rep", "n", "s1", "s2", "component", "main")} for at in ("x", "y"))
+        once = (ys["component"] == ys["main"]) | (xs["rep"] < ys["rep"])
+        met = x.join(y, (F.col("x.node") == F.col("y.node")) & (xs["component"] != ys["component"]) & once & alike(xs, ys, percent))
+        found = keep(met.select(F.least(xs["rep"], ys["rep"]).alias("a"), F.greatest(xs["rep"], ys["rep"]).alias("b")).distinct())
         pairs = found if pairs is None else pairs.union(found)
-        large = left.where(F.col("size") > SMALL).select("node", "rep")
-        if level == DEPTH or not large.limit(1).count():
+        large = left.where(F.col("size") > SMALL)
+        if level == DEPTH - 1 or not large.limit(1).count():
             break
-        picks = F.array(*[F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int") for i in range(2)])
-        nodes = keep(large.join(sets.select("rep", "tokens"), "rep").select("rep", F.explode(F.transform(picks, lambda i: F.xxhash64("node", i, F.get("tokens", i)))).alias("node")).distinct())
+        nodes = keep(branch(large, sets))
 
     more = confirmed(pairs.distinct(), docs, width, percent)
     if more.limit(1).count():
