@@ -26,7 +26,7 @@ AVERAGE_SPEED_COLUMNS = ["time1", "time2", "vid", "xway", "dir", "avg_spd"]
 
 def _gap_segments(df: DataFrame, keys: list[str], gap: int, **layout_options) -> DataFrame:
     df, lay = sq.layout(df, keys, "time", **layout_options)
-    return sq.with_segments(df, lay, ["time"], lambda cur, prev: cur("time") - prev("time") > gap)
+    return sq.with_segments(df, lay, ["time"], lambda cur, prev: cur("time").cast("bigint") - prev("time") > gap)
 
 
 def _seen(seg: Column, first: Column | int) -> Column:
@@ -79,7 +79,7 @@ def zone_passes(
         if lay.keys != ("vid",) or lay.order != tuple(sq.ORDERS["time"]):
             raise ValueError("passes need a layout keyed by vid in time order")
         segs = sq.with_segments(
-            zone.select(*cols, *sq.layout_columns(lay)), lay, ["time"], lambda cur, prev: cur("time") - prev("time") > gap
+            zone.select(*cols, *sq.layout_columns(lay)), lay, ["time"], lambda cur, prev: cur("time").cast("bigint") - prev("time") > gap
         )
     full = (1 << (last_seg - first_seg + 1)) - 1
     return (
@@ -187,7 +187,7 @@ def segment_visits(reports: DataFrame, gap: int = GAP_SECONDS, **layout_options)
     df, lay = sq.layout(df, ["vid"], "time", **layout_options)
 
     def moved(cur, prev):
-        return (cur("place") != prev("place")) | (cur("time") - prev("time") > gap)
+        return (cur("place") != prev("place")) | (cur("time").cast("bigint") - prev("time") > gap)
 
     segs = sq.with_segments(df, lay, ["place", "time"], moved)
     # Every row of a visit has the same place, so it can be part of the grouping.

@@ -109,7 +109,7 @@ def layout(
     seq_span = F.col("_s1") - F.col("_s0") + 1
     seq_width = F.greatest(F.lit(1).cast("bigint"), _idiv(seq_span, pieces))
     if by == "time":
-        time_span = F.col("_t1") - F.col("_t0") + 1
+        time_span = F.col("_t1").cast("bigint") - F.col("_t0") + 1
         time_width = F.greatest(F.lit(1).cast("bigint"), _idiv(time_span, pieces))
         # A key with more pieces than seconds gets one bucket per second, cut
         # further by seq ranges; (time, seq range) is still monotone in (time, seq).
@@ -128,7 +128,7 @@ def layout(
     joined = df.join(params, list(keys), "left")
     seq_part = _idiv(F.col("seq") - F.col("_s0"), F.col("_sw"))
     if by == "time":
-        time_part = _idiv((F.col("time") - F.col("_t0")).cast("bigint"), F.col("_tw"))
+        time_part = _idiv(F.col("time").cast("bigint") - F.col("_t0"), F.col("_tw"))
         bucket = time_part * F.lit(_SHIFT) + F.when(F.col("_fine"), seq_part).otherwise(F.lit(0))
     else:
         bucket = seq_part

@@ -120,8 +120,8 @@ def line_token_counts(lines: DataFrame, text: str = "line") -> DataFrame:
         "line_id",
         "doc",
         "line_no",
-        F.coalesce(F.size(t), F.lit(0)).cast("int").alias("tokens"),
-        F.coalesce(F.size(F.array_distinct(t)), F.lit(0)).cast("int").alias("distinct_words"),
+        F.coalesce(F.array_size(t), F.lit(0)).cast("int").alias("tokens"),
+        F.coalesce(F.array_size(F.array_distinct(t)), F.lit(0)).cast("int").alias("distinct_words"),
     )
 
 

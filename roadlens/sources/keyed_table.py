@@ -24,10 +24,19 @@ BUCKETS = 64
 
 def read(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path`` without its bucket column; None before the first merge."""
+    table = _stored(spark, path)
+    return None if table is None else table.drop(BUCKET)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table; None where the folder is missing or has no files.  Any other
+    failure is raised, so that a table that can't be read is never taken for a new one."""
     try:
-        return spark.read.parquet(path).drop(BUCKET)
-    except AnalysisException:
-        return None
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def merge(updates: DataFrame, path: str, keys: Sequence[str], newest: Column, buckets: int = BUCKETS) -> None:
@@ -38,11 +47,7 @@ def merge(updates: DataFrame, path: str, keys: Sequence[str], newest: Column, bu
     cols = updates.columns
     bucket = F.pmod(F.hash(*keys), F.lit(buckets))
     new = updates.withColumn(BUCKET, bucket)
-    old = None
-    try:
-        old = spark.read.parquet(path)
-    except AnalysisException:
-        old = None
+    old = _stored(spark, path)
     if old is not None:
         touched = F.broadcast(new.select(BUCKET).distinct())
         both = old.join(touched, BUCKET, "left_semi").select(*cols, BUCKET).unionByName(new)

@@ -25,7 +25,7 @@ from roadlens.streaming import jobs, reports, sections, stops, words
 SLICES = 3
 
 
-def _append_run(spark: SparkSession, table: DataFrame, order: str, name: str, build) -> DataFrame:
+def _append_run(spark: SparkSession, table: DataFrame, order: str, name: str, build, closing=None) -> DataFrame:
     base = fresh_dir(spark, name)
     replay = Replay(table, order, f"{base}/landing", SLICES)
     schema = []
@@ -35,7 +35,7 @@ def _append_run(spark: SparkSession, table: DataFrame, order: str, name: str, bu
         schema[:] = [out.schema]
         return jobs.append_to_files(out, f"{base}/out", f"{base}/checkpoint", available_now=True)
 
-    replay.run(start)
+    replay.run(start, closing)
     return spark.read.schema(schema[0]).parquet(f"{base}/out")
 
 
@@ -95,18 +95,16 @@ def stream_stop_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_zone_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return _append_run(
-        spark, tb.position_reports(spark, folder), "seq", "stream-zone-sessions", sections.zone_session_stream
-    )
+    table = tb.position_reports(spark, folder)
+    closing = sections.closing_report(table)
+    return _append_run(spark, table, "seq", "stream-zone-sessions", sections.zone_session_stream, closing)
 
 
 def stream_section_average_speed(spark: SparkSession, folder: str) -> DataFrame:
+    table = tb.position_reports(spark, folder)
+    closing = sections.closing_report(table)
     return _append_run(
-        spark,
-        tb.position_reports(spark, folder),
-        "seq",
-        "stream-section-average-speed",
-        sections.section_average_speed_stream,
+        spark, table, "seq", "stream-section-average-speed", sections.section_average_speed_stream, closing
     )
 
 

@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 from roadlens.operators.audit import ALL_COLUMNS
 from roadlens.sources import keyed_table
 
-# Copies of a report share its seq and arrive next to it, so remembering the seqs
-# of the last minute of arrivals (seq read as milliseconds) catches every copy
-# while keeping the deduplication state small.
-REDELIVERY_HORIZON = "1 minute"
 # The first watermark of a query is the epoch and rows at or before it count as
 # late, so the arrival clock starts a year after the epoch.
 _CLOCK_OFFSET_MS = 365 * 24 * 3600 * 1000
 
 
-def dedup_report_stream(reports: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+def dedup_report_stream(reports: DataFrame, horizon: str | None = None) -> DataFrame:
     """Pass each seq once, the first time it arrives; later copies are dropped,
-    also in later micro-batches.  ``reports`` must arrive in seq order.
+    also in later micro-batches, in whatever order reports arrive.
 
-    The arrival clock is seq itself, read as milliseconds: the watermark lets the
-    state forget a seq once ``horizon`` worth of later seqs has been seen.
+    The state holds every distinct seq, so long-running streams should use the
+    RocksDB state store.  Where reports are known to arrive nearly in seq order,
+    ``horizon`` bounds the state: seq is read as milliseconds, and a seq is forgotten,
+    and any report that far behind dropped, once later seqs are ``horizon`` ahead.
     """
+    if horizon is None:
+        return reports.dropDuplicates(["seq"]).select(*ALL_COLUMNS)
     return (
         reports.withColumn("_arrival", F.timestamp_millis(F.col("seq") + F.lit(_CLOCK_OFFSET_MS)))
         .withWatermark("_arrival", horizon)

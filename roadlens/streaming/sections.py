@@ -20,7 +20,19 @@ from pyspark.sql import functions as F
 from roadlens.operators.sections import FIRST_SEGMENT, GAP_SECONDS, LAST_SEGMENT, pass_aggregates
 from roadlens.operators.speed import usable
 
-WATERMARK_DELAY_SECONDS = 1
+# How late a report may arrive, in report time, and still join its pass.  A shorter
+# delay closes passes sooner and drops more late reports.
+WATERMARK_DELAY_SECONDS = 1800
+
+
+def closing_report(reports: DataFrame, seg: int = FIRST_SEGMENT) -> DataFrame:
+    """One far-future report in segment ``seg``, from no vehicle (vid -1).
+
+    Sent after the last report of a finished input, it moves the watermark past every open
+    pass, so all of them are emitted; its own pass never closes.
+    """
+    values = {"seq": -1, "time": 2**31 - 1, "vid": -1, "spd": 0, "xway": 0, "lane": 0, "dir": 0, "seg": seg, "pos": seg * 5280}
+    return reports.sparkSession.range(1).select(*[F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in reports.schema])
 
 
 def zone_reports(reports: DataFrame, first_seg: int = FIRST_SEGMENT, last_seg: int = LAST_SEGMENT) -> DataFrame:
@@ -94,7 +106,7 @@ def late_zone_report_sink(
         zone = zone_reports(batch, first_seg, last_seg)
         if seen is not None:
             watermark = seen - delay_seconds
-            late = zone.where(F.col("time") + gap <= watermark).withColumn("batch_id", F.lit(batch_id))
+            late = zone.where(F.col("time").cast("bigint") + gap <= watermark).withColumn("batch_id", F.lit(batch_id))
             (
                 late.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
