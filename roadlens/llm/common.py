@@ -39,3 +39,19 @@ def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
 def text_of(docs: DataFrame) -> Column:
     """The whole text; null counts as empty."""
     return F.coalesce(docs["text"], F.lit(""))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, chars: int) -> list:
+    """About ``per_label`` documents of each label (0 and 1), as rows of label and text, for training in the session.
+
+    ``labels`` has doc_id and label.  The labels are chosen first, by a hash, so that their
+    number is bounded and no text is shuffled.  A text longer than ``chars`` gives one
+    piece of that length, from a place that its hash picks.
+    """
+    known = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", "label")
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    share = F.when(F.col("label") == 1, min(1.0, per_label / counts.get(1, 1))).otherwise(min(1.0, per_label / counts.get(0, 1)))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
+    return rows.select("label", F.substring(F.col("text"), start, F.lit(chars)).alias("text")).orderBy("label", "text").collect()

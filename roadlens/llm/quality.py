@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import text_of
+from roadlens.llm.common import labelled_sample, text_of
 
 STEP = 4  # bytes between two positions of a filter; a filter spans two steps
 BLOCK = 64  # positions in half a chunk; chunks overlap by half
@@ -137,24 +137,13 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 12, batch: int =
     return net
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 1_500, sample_bytes: int = 8_192) -> ByteNetwork:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 1_500, sample_chars: int = 8_192) -> ByteNetwork:
     """Learn from about ``sample`` labelled documents per label, ``labels`` having doc_id and label.
 
-    The sample is bounded so that it fits the session that trains on it: rows are
-    chosen by a hash of the text, and a text longer than ``sample_bytes`` gives one
-    piece of that length, from a place that its hash picks.  Scoring reads whole texts.
+    Each gives at most ``sample_chars`` characters, which bounds what the session holds
+    while it trains.  Scoring reads whole texts.
     """
-    known = docs.select("doc_id", "text").join(labels.where("label is not null").select("doc_id", "label"), "doc_id").where("text is not null")
-    counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
-    chosen = F.xxhash64("text")
-    share = F.lit(0.0)
-    for label, n in counts.items():
-        if label is not None:
-            share = F.when(F.col("label") == label, F.lit(min(1.0, sample / n))).otherwise(share)
-    start = F.pmod(chosen, F.greatest(F.length("text") - sample_bytes, F.lit(0)) + 1).cast("int") + 1
-    rows = known.where(F.pmod(F.shiftright(chosen, 20), F.lit(1_000_000)) < share * 1_000_000).select(
-        "label", F.substring(F.col("text"), start, F.lit(sample_bytes)).alias("text")
-    ).orderBy("label", "text").collect()
+    rows = labelled_sample(docs, labels, sample, sample_chars)
     return train([r["text"].encode() for r in rows], [r["label"] for r in rows])
 
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import text_of
+from roadlens.llm.common import labelled_sample, text_of
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 SYMBOLS = 27  # the letters, and 0 for anything between words
@@ -163,18 +163,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 2_500, sample
     """Count the language model over all of ``docs`` and learn words from labelled ones.
 
     ``labels`` has doc_id and label (1: toxic).  Words are learned from about ``sample``
-    documents per label, chosen by a hash of the text, each with at most ``sample_chars``
-    characters from a place that the hash picks; this bounds what the session holds.
+    documents per label, each with at most ``sample_chars`` characters, which bounds what
+    the session holds.
     """
     channel = Channel(count_letters(docs))
-    counts = {r["label"]: r["count"] for r in labels.where("label is not null").groupBy("label").count().collect()}
-    chosen = F.xxhash64("text")
-    share = F.when(F.col("label") == 1, min(1.0, sample / counts.get(1, 1))).otherwise(min(1.0, sample / counts.get(0, 1)))
-    start = F.pmod(chosen, F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1).cast("int") + 1
-    known = docs.select("doc_id", "text").join(labels.where("label is not null").select("doc_id", "label"), "doc_id").where("text is not null")
-    rows = known.where(F.pmod(F.shiftright(chosen, 20), F.lit(1_000_000)) < share * 1_000_000).select(
-        "label", F.substring(F.col("text"), start, F.lit(sample_chars)).alias("text")
-    ).collect()
+    rows = labelled_sample(docs, labels, sample, sample_chars)
     return learn_words(channel, [r["text"] for r in rows], [int(r["label"]) for r in rows])
 
 
