@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from roadlens.llm.common import broadcast_if_small, keep, text_of
 
 TREES = 12
-DEPTH = 4  # levels of a tree
+DEPTH = 2  # levels of a tree
 TOKENS = 64
 OTHER_BITS = 30  # of 128 sketch bits that similar sets may differ in
 SMALL = 48  # documents of a node that are compared exhaustively
