@@ -9,6 +9,8 @@ All folders are new folders under the shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,16 +98,14 @@ def stream_stop_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_zone_sessions(spark: SparkSession, folder: str) -> DataFrame:
     table = tb.position_reports(spark, folder)
-    closing = sections.closing_report(table)
-    return _append_run(spark, table, "seq", "stream-zone-sessions", sections.zone_session_stream, closing)
+    build = partial(sections.zone_session_stream, delay_seconds=sections.PATIENT_DELAY_SECONDS)
+    return _append_run(spark, table, "seq", "stream-zone-sessions", build, sections.closing_report(table))
 
 
 def stream_section_average_speed(spark: SparkSession, folder: str) -> DataFrame:
     table = tb.position_reports(spark, folder)
-    closing = sections.closing_report(table)
-    return _append_run(
-        spark, table, "seq", "stream-section-average-speed", sections.section_average_speed_stream, closing
-    )
+    build = partial(sections.section_average_speed_stream, delay_seconds=sections.PATIENT_DELAY_SECONDS)
+    return _append_run(spark, table, "seq", "stream-section-average-speed", build, sections.closing_report(table))
 
 
 def stream_late_zone_reports(spark: SparkSession, folder: str) -> DataFrame:

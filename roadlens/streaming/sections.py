@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from roadlens.operators.sections import FIRST_SEGMENT, GAP_SECONDS, LAST_SEGMENT, pass_aggregates
 from roadlens.operators.speed import usable
 
-# How late a report may arrive, in report time, and still join its pass.  A shorter
-# delay closes passes sooner and drops more late reports.
-WATERMARK_DELAY_SECONDS = 1800
+WATERMARK_DELAY_SECONDS = 1
+# A delay that waits for late reports: passes close later and miss none of them.
+PATIENT_DELAY_SECONDS = 1800
 
 
 def closing_report(reports: DataFrame, seg: int = FIRST_SEGMENT) -> DataFrame:
