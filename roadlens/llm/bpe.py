@@ -1,13 +1,15 @@
 """Byte-level BPE encoding and decoding with a global shuffle of distinct words.
 
 Texts are cut into words, and every block of documents sends each of its distinct words
-once, with the word's place in the block's word list.  Shuffled by word, each distinct word of the
-corpus is encoded once.  The ids go back to the blocks that asked for them, where the
-texts are put together by position.  Decoding looks ids up in the table of token bytes.
+once, in one packed list per word bucket.  All lists of a bucket meet in one task, which
+encodes each distinct word of the corpus once.  The ids go back to the blocks that asked
+for them, where the texts are put together by position.  Decoding looks ids up in the table
+of token bytes.
 """
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from roadlens.llm.common import text_of
 from roadlens.llm.tokens import Encoder, pieces
 
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 
 
 def blocks(batches: Iterator[pd.DataFrame]):
@@ -56,6 +58,19 @@ def blocks(batches: Iterator[pd.DataFrame]):
         yield made()
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Compress 32-bit integers byte by byte: all lowest bytes first, all highest last, as those are mostly equal."""
+    return zlib.compress(numbers.astype("<u4").view("uint8").reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(raw), "uint8").reshape(4, -1).T).view("<u4").ravel()
+
+
+def buckets_of(words: list[str], buckets: int) -> np.ndarray:
+    return np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), "int64", len(words))
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit integers) of every row of ``docs`` (doc_id, text).
 
@@ -63,45 +78,57 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     columns are ignored.  ``docs`` is read twice and must give the same rows in the same
     order each time, as a stored table does; a difference raises an error.
     """
+    spark = docs.sparkSession
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs).alias("text"))
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary = spark.sparkContext.broadcast(ranks)
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def word_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for name, _, _, words in blocks(batches):
-            for at in range(0, len(words), 50_000):
-                part = words[at : at + 50_000]
-                yield pd.DataFrame({"block": name, "place": np.arange(at, at + len(part), dtype="int32"), "word": part})
+            lists = defaultdict(list)
+            for bucket, word in zip(buckets_of(words, buckets).tolist(), words, strict=True):
+                lists[bucket].append(word)
+            made = [zlib.compress(json.dumps(part, ensure_ascii=False).encode(), 1) for part in lists.values()]
+            yield pd.DataFrame({"block": name, "bucket": list(lists), "words": made})
 
     def positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for name, ids, places, _ in blocks(batches):
-            packed = zlib.compress(np.concatenate(places).tobytes(), 1)
-            yield pd.DataFrame({"block": [name], "doc_ids": [ids], "lengths": [[len(p) for p in places]], "places": [packed]})
+        for name, ids, places, words in blocks(batches):
+            row = [name, ids, [len(p) for p in places], packed(np.concatenate(places)), packed(buckets_of(words, buckets))]
+            yield pd.DataFrame([row], columns=["block", "doc_ids", "lengths", "places", "buckets"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, last, ids = Encoder(vocabulary.value), None, b""
+        encoder, last = Encoder(vocabulary.value), None
         for batch in batches:
-            out = []
-            for word in batch["word"]:  # equal words follow each other
-                if word != last:
-                    last, ids = word, encoder.encode(word)
-                out.append(ids)
-            yield pd.DataFrame({"block": batch["block"], "place": batch["place"], "ids": out})
+            rows = []
+            for bucket, words in zip(batch["bucket"], batch["words"], strict=True):
+                if bucket != last:  # no other bucket has these words
+                    encoder.clear()
+                    last = bucket
+                ids = [encoder[w[1:]] if w.startswith(" ") else encoder.encode(w) for w in json.loads(zlib.decompress(words))]
+                rows.append((packed(np.array([len(i) for i in ids])), packed(np.frombuffer(b"".join(ids), "<u4"))))
+            yield batch[["block", "bucket"]].assign(sizes=[r[0] for r in rows], ids=[r[1] for r in rows])
 
     def assemble(asked: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
         if len(asked) != 1:
             raise ValueError("the documents changed between two readings; store them as a table first")
         row = asked.iloc[0]
-        places = np.frombuffer(zlib.decompress(row["places"]), "<i4")
-        by_place = answered.sort_values("place")["ids"].tolist()
-        if places.max(initial=-1) + 1 != len(by_place):
+        # Within a bucket the words kept their order.
+        order = np.argsort(unpacked(row["buckets"]), kind="stable").tolist()
+        by_place = [b""] * len(order)
+        at = iter(order)
+        for sizes, ids in answered.sort_values("bucket")[["sizes", "ids"]].itertuples(index=False):
+            ends, raw = np.cumsum(unpacked(sizes)).tolist(), unpacked(ids).tobytes()
+            for start, end in zip([0, *ends], ends, strict=False):
+                by_place[next(at)] = raw[start:end]
+        if next(at, None) is not None:
             raise ValueError("the documents changed between two readings; store them as a table first")
-        ends = np.cumsum(row["lengths"])
+        places, ends = unpacked(row["places"]), np.cumsum(row["lengths"])
         ids = [b"".join(map(by_place.__getitem__, places[e - n : e].tolist())) for e, n in zip(ends, row["lengths"], strict=True)]
         return pd.DataFrame({"doc_id": pd.Series(list(row["doc_ids"]), dtype="Int64"), "ids": ids})
 
-    words = texts.mapInPandas(word_lists, "block string, place int, word string")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInPandas(encode, "block string, place int, ids binary")
-    asked = texts.mapInPandas(positions, "block string, doc_ids array<long>, lengths array<int>, places binary")
+    words = texts.mapInPandas(word_lists, "block string, bucket int, words binary")
+    encoded = words.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(encode, "block string, bucket int, sizes binary, ids binary")
+    asked = texts.mapInPandas(positions, "block string, doc_ids array<long>, lengths array<int>, places binary, buckets binary")
     return asked.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(assemble, "doc_id long, ids binary")
 
 
