@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "wordcount":
         wordcount.word_count_job(read_lines(spark, args.input), args.out)
     elif args.command == "traffic-stream":
-        lines = with_arrival_id(read_lines_stream(spark, args.input)).select("line_id", "file", "line")
+        lines = with_arrival_id(read_lines_stream(spark, args.input))
         for query in traffic_stream_job(lines, args.out, available_now=args.once):
             query.awaitTermination()
     else:

@@ -33,22 +33,30 @@ def append_to_files(
 def traffic_stream_job(lines: DataFrame, out_dir: str, available_now: bool = False) -> list[StreamingQuery]:
     """The traffic job on a stream of report lines (line_id, file, line).
 
-    Bad lines go to ``quarantine``; speed fines, stopped vehicles (arrival order)
-    and closed complete zone passes are appended as headerless CSV to
+    One query validates the lines and lands them, typed, in ``lines``; the others read
+    that table.  Bad lines go to ``quarantine``; speed fines, stopped vehicles (arrival
+    order) and closed complete zone passes are appended as headerless CSV to
     ``speedfines.csv``, ``accidents.csv`` and ``avgspeedfines.csv``.  Checkpoints
-    are under ``out_dir/_checkpoints``.
+    are under ``out_dir/_checkpoints``.  With ``available_now`` the call returns once
+    all lines that have arrived are landed.
     """
-    ck = f"{out_dir}/_checkpoints"
-    reports = ingest.parse_reports(lines, on_bad="drop").withColumnRenamed("line_id", "seq")
+
+    def append(df: DataFrame, name: str, fmt: str = "csv") -> StreamingQuery:
+        checkpoint = f"{out_dir}/_checkpoints/{name.removesuffix('.csv')}"
+        return append_to_files(df, f"{out_dir}/{name}", checkpoint, fmt, available_now)
+
+    classified = ingest.classify_lines(lines)
+    landing = append(classified, "lines", "parquet")
+    if available_now:
+        landing.awaitTermination()
+    landed = lines.sparkSession.readStream.schema(classified.schema).parquet(f"{out_dir}/lines")
+    reports = landed.where("reason IS NULL").withColumnRenamed("line_id", "seq")
     return [
-        append_to_files(ingest.report_line_rejects(lines), f"{out_dir}/quarantine", f"{ck}/quarantine", "parquet", available_now),
-        append_to_files(speed_violations(reports), f"{out_dir}/speedfines.csv", f"{ck}/speedfines", "csv", available_now),
-        append_to_files(
-            stopped_vehicle_stream(reports), f"{out_dir}/accidents.csv", f"{ck}/accidents", "csv", available_now
-        ),
-        append_to_files(
-            section_average_speed_stream(reports), f"{out_dir}/avgspeedfines.csv", f"{ck}/avgspeedfines", "csv", available_now
-        ),
+        landing,
+        append(landed.where("reason IS NOT NULL").select(*ingest.REJECT_COLUMNS), "quarantine", "parquet"),
+        append(speed_violations(reports), "speedfines.csv"),
+        append(stopped_vehicle_stream(reports), "accidents.csv"),
+        append(section_average_speed_stream(reports), "avgspeedfines.csv"),
     ]
 
 

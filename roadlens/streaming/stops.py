@@ -26,27 +26,23 @@ from roadlens.streaming.state import BUCKET, STATE_BUCKETS, bucket_of
 # The state function runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FIELDS = ["vid", "seq", "time", "xway", "seg", "dir", "pos"]
+_FIELDS = ["vid", "time", "xway", "seg", "dir", "pos"]
 OUTPUT_SCHEMA = "time1 INT, time2 INT, vid INT, xway INT, seg INT, dir INT, pos INT"
-STATE_SCHEMA = ", ".join(
-    f"{f} ARRAY<{'BIGINT' if f == 'seq' else 'INT'}>" for f in _FIELDS
-)
+STATE_SCHEMA = ", ".join(f"{f} ARRAY<INT>" for f in _FIELDS)
 
 
 def _windows(n: int):
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         frames = list(batches)
         new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        new = new[_FIELDS]
+        new = new.sort_values("seq", kind="stable")[_FIELDS]
         if state.exists:
             saved = pd.DataFrame({f: np.asarray(v, dtype="int64") for f, v in zip(_FIELDS, state.get)})
             rows = pd.concat([saved, new], ignore_index=True)
         else:
-            rows = new.reset_index(drop=True)
-        # Saved reports come first, so a copy that arrives in a later batch
-        # follows its original; the sort is stable.
-        order = np.lexsort((rows["seq"].to_numpy(), rows["vid"].to_numpy()))
-        rows = rows.iloc[order].reset_index(drop=True)
+            rows = new
+        # Saved reports arrived before the new ones; the stable sort keeps them first.
+        rows = rows.sort_values("vid", kind="stable", ignore_index=True)
         vid = rows["vid"].to_numpy()
         pos = rows["pos"].to_numpy()
         times = rows["time"].to_numpy()
@@ -77,9 +73,10 @@ def _windows(n: int):
 
 def stopped_vehicle_stream(reports: DataFrame, n: int = STOP_REPORTS, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Stopped vehicles from a stream of position reports in arrival (seq) order:
-    time1, time2, vid, xway, seg, dir, pos.  Append mode; the state holds ``n - 1``
-    reports per vehicle and does not expire."""
-    df = usable(reports).select(*_FIELDS, bucket_of("vid", buckets=buckets))
+    time1, time2, vid, xway, seg, dir, pos.  ``seq`` orders the reports of one
+    micro-batch and may have any type that sorts.  Append mode; the state holds
+    ``n - 1`` reports per vehicle and does not expire."""
+    df = usable(reports).select("seq", *_FIELDS, bucket_of("vid", buckets=buckets))
     return df.groupBy(BUCKET).applyInPandasWithState(
         _windows(n), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
@@ -149,7 +146,7 @@ def stop_incident_stream(reports: DataFrame, n: int = STOP_REPORTS, buckets: int
     the vehicle reports another position (the run is then closed).  vid, first_seq,
     pos, xway, seg and dir of the first report, start and end time, run length.
     Append mode; the state holds each vehicle's open run."""
-    df = usable(reports).select(*_FIELDS, bucket_of("vid", buckets=buckets))
+    df = usable(reports).select("seq", *_FIELDS, bucket_of("vid", buckets=buckets))
     return df.groupBy(BUCKET).applyInPandasWithState(
         _incidents(n), INCIDENT_SCHEMA, RUN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

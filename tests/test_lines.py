@@ -6,7 +6,8 @@ import os
 
 from roadlens.operators import ingest, words
 from roadlens.plans import traffic
-from roadlens.sources.lines import read_lines, read_lines_stream
+from roadlens.sources.lines import read_lines, read_lines_stream, with_arrival_id
+from roadlens.streaming.jobs import traffic_stream_job
 
 
 def write_files(folder, files):
@@ -55,3 +56,41 @@ def test_read_lines_stream(spark, scratch):
     q.awaitTermination()
     got = {r.word: r["count"] for r in spark.sql("SELECT * FROM line_stream_counts").collect()}
     assert got == {"to": 2, "be": 2, "or": 1, "not": 1}
+
+
+def test_arrival_ids_follow_the_files(spark, scratch):
+    # Short and empty lines, several splits per file, and one landing time for all files.
+    texts = {f"{name}.txt": "".join(f"{i}\n" if i % 3 else "\n" * 5 for i in range(400)) for name in "ab"}
+    write_files(f"{scratch}/land", {**texts, "c.txt": "\n" * 300})
+    for name in os.listdir(f"{scratch}/land"):
+        os.utime(f"{scratch}/land/{name}", (1_700_000_000, 1_700_000_000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    try:
+        query = (
+            with_arrival_id(read_lines_stream(spark, f"{scratch}/land"))
+            .writeStream.format("parquet")
+            .option("path", f"{scratch}/out")
+            .option("checkpointLocation", f"{scratch}/ck")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert len({line_id for line_id, _, _ in rows}) == len(rows)
+    for name, text in {**texts, "c.txt": "\n" * 300}.items():
+        assert [line for _, file, line in rows if file.endswith(name)] == text.split("\n")[:-1]
+
+
+def test_traffic_stream_of_files_keeps_line_order(spark, scratch):
+    # Made-up reports of one vehicle: stopped at 500, then driving between two positions.
+    positions = [500] * 5 + [600, 700] * 20
+    body = "".join(f"{30 * i},7,10,0,1,0,20,{p}\n" for i, p in enumerate(positions))
+    write_files(f"{scratch}/land", {"a.csv": body + "bad\n"})
+    lines = with_arrival_id(read_lines_stream(spark, f"{scratch}/land"))
+    for query in traffic_stream_job(lines, f"{scratch}/job", available_now=True):
+        query.awaitTermination()
+    stops = traffic.read_traffic_results(spark, f"{scratch}/job").where("result = 'accidents'")
+    assert sorted((r.time1, r.time2) for r in stops.collect()) == [(0, 90), (30, 120)]
+    assert [r.line for r in spark.read.parquet(f"{scratch}/job/quarantine").collect()] == ["bad"]
