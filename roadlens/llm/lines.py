@@ -3,8 +3,13 @@
 Tokens with digits are variable fields.  A line's branch in the tree is its token
 count and its leading tokens.  At the leaf, the rest of the line is cut into four
 runs, and a template leaves one of them open: two lines of a branch that differ in
-that run only, such as a name or a date, share the template.  Short lines have one
-template with no open run.
+that run only, such as a name or a date, share the template.  Lines of medium length
+have one template with no open run.
+
+Long lines may also differ in single tokens all over.  They are cut into more runs than
+a tenth of their tokens, so two lines that are equal in nine tokens of ten have a run in
+common.  Each line is compared with the first line of each of its runs, which costs one
+comparison a run however many lines share it.
 """
 
 from __future__ import annotations
@@ -12,17 +17,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import store, text_of
+from roadlens.llm.common import WHITE_SPACE, broadcast_if_small, keep, store, text_of
 
+VARIABLE = "<*>"
 LEADING = 2
 RUNS = 4
 #: From this many tokens on, a run of a line's rest may vary.
 OPEN_FROM = 12
+#: One token in so many may differ anywhere in a line.  Lines with fewer than two such tokens need no comparison.
+ONE_IN = 10
+
+
+def tokens_of(line: Column) -> Column:
+    return F.array_remove(F.split(line, f"{WHITE_SPACE}+"), "")
+
+
+def masked(text: Column) -> Column:
+    """``text`` with a variable field in place of each token with a digit."""
+    return F.regexp_replace(text, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", VARIABLE)
 
 
-def template_keys(line: Column, min_tokens: int) -> Column:
-    """Hashes of a masked line's templates; none for lines with fewer than ``min_tokens`` tokens."""
-    tokens = F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
+def line_keys(line: Column, min_tokens: int) -> Column:
+    """Hashes of a line's templates, and of its single runs if it is long."""
 
     def keys(t: Column) -> Column:
         n = F.size(t)
@@ -34,22 +50,55 @@ def template_keys(line: Column, min_tokens: int) -> Column:
             return F.array(*[F.xxhash64(head, F.lit(o), *[h[i] for i in range(RUNS) if i != o]) for o in range(RUNS)])
 
         opened = F.flatten(F.transform(F.array(runs), combined))
-        return F.when(n >= OPEN_FROM, opened).when(n >= min_tokens, F.array(F.xxhash64(t))).otherwise(F.array().cast("array<bigint>"))
+        none = F.array().cast("array<bigint>")
+        templates = F.when(n < min_tokens, none).when(n >= OPEN_FROM, opened).otherwise(F.array(F.xxhash64(t)))
+        parts = F.floor(n / ONE_IN).cast("int") + 1
+        part = F.ceil((n - LEADING) / parts).cast("int")
+        single = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.xxhash64(head, i, F.slice(t, i * part + LEADING + 1, part)))
+        return F.struct(templates.alias("templates"), F.when((n >= 2 * ONE_IN) & (n >= min_tokens), single).otherwise(none).alias("runs"))
 
     # Binding the tokens through an array of one element computes them once per line.
-    return F.flatten(F.transform(F.array(tokens), keys))
+    return F.transform(F.array(tokens_of(line)), keys)[0]
 
 
-def line_templates(docs: DataFrame, min_tokens: int) -> DataFrame:
-    """One row per line and template: doc_id, text_hash, line_no (from 0) and template."""
+def line_table(docs: DataFrame, min_tokens: int) -> DataFrame:
+    """One row per line: doc_id, text_hash, line_no (from 0), templates and runs."""
     text = text_of(docs)
-    masked = F.split(F.regexp_replace(text, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "<*>"), "\n")
-    lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(masked).alias("line_no", "line"))
-    return lines.select("doc_id", "text_hash", "line_no", F.explode(template_keys(F.col("line"), min_tokens)).alias("template"))
+    lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(masked(text), "\n")).alias("line_no", "line"))
+    keys = line_keys(F.col("line"), min_tokens)
+    return lines.select("doc_id", "text_hash", "line_no", keys.alias("keys")).select("doc_id", "text_hash", "line_no", "keys.*")
+
+
+def later_lines(lines: DataFrame, keys: str) -> DataFrame:
+    """Lines that share one of their ``keys`` with another text's line: doc_id, line_no, and the key's first line as first_doc and first_line."""
+    found = lines.select("doc_id", "text_hash", "line_no", F.explode(keys).alias("key"))
+    recurring = (
+        found.groupBy("key")
+        .agg(F.min(F.struct("doc_id", "line_no", "text_hash")).alias("first"), F.min("text_hash").alias("least"), F.max("text_hash").alias("most"))
+        .where("least != most")
+        .select("key", "first")
+    )
+    later = found.join(recurring, "key").where(F.col("text_hash") != F.col("first.text_hash"))
+    return later.select("doc_id", "line_no", F.col("first.doc_id").alias("first_doc"), F.col("first.line_no").alias("first_line"))
+
+
+def mostly_equal(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` of lines that differ in at most one token of ONE_IN, as doc_id and line_no."""
+    first = pairs.select(F.col("first_doc").alias("id"), F.col("first_line").alias("no"))
+    wanted = pairs.select(F.col("doc_id").alias("id"), F.col("line_no").alias("no")).union(first).groupBy("id").agg(F.collect_set("no").alias("nos"))
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(keep(wanted)), F.col("doc_id") == F.col("id"))
+    numbered = texts.select("id", F.explode("nos").alias("no"), F.split(masked(F.col("text")), "\n").alias("lines"))
+    tokens = store(numbered.select("id", "no", tokens_of(F.col("lines")[F.col("no")]).alias("tokens")), "line-tokens")
+    a = tokens.select(F.col("id").alias("doc_id"), F.col("no").alias("line_no"), F.col("tokens").alias("a"))
+    b = tokens.select(F.col("id").alias("first_doc"), F.col("no").alias("first_line"), F.col("tokens").alias("b"))
+    differ = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x != y), lambda x: x))
+    return pairs.join(a, ["doc_id", "line_no"]).join(b, ["first_doc", "first_line"]).where(ONE_IN * differ <= F.size("a")).select("doc_id", "line_no")
 
 
 def drop_recurring_lines(docs: DataFrame, min_tokens: int = 4) -> DataFrame:
-    """``docs`` (doc_id, text, ...) without the lines whose template occurs in several different texts.
+    """``docs`` (doc_id, text, ...) without the lines that recur in several different texts.
+
+    Lines with fewer than ``min_tokens`` tokens stay.
 
     The document with the smallest doc_id keeps its line, so nothing is lost for
     good, and so do exact copies of it: equal texts count as one.  Lines repeated
@@ -57,23 +106,12 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 4) -> DataFrame:
     there, counted anew, plus dropped_lines.  Null texts stay null, and a text of
     which all lines go is empty.  doc_id must be unique; rows with a null doc_id stay as they are.
     """
-    found = store(line_templates(docs.where(docs["doc_id"].isNotNull()), min_tokens), "line-templates")
-    recurring = (
-        found.groupBy("template")
-        .agg(
-            F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("first_text"),
-            F.min("text_hash").alias("least"),
-            F.max("text_hash").alias("most"),
-        )
-        .where("least != most")
-        .select("template", "first_text")
-    )
-    dropped = (
-        found.join(recurring, "template")
-        .where("text_hash != first_text")
-        .groupBy(F.col("doc_id").alias("cut_doc"))
-        .agg(F.collect_set("line_no").alias("cut_lines"))
-    )
+    known = docs.where(docs["doc_id"].isNotNull())
+    found = store(line_table(known, min_tokens), "line-templates")
+    same = keep(later_lines(found, "templates").select("doc_id", "line_no").distinct())
+    pairs = keep(later_lines(found, "runs").distinct().join(same, ["doc_id", "line_no"], "left_anti"))
+    cut = same.union(mostly_equal(pairs, known))
+    dropped = cut.groupBy(F.col("doc_id").alias("cut_doc")).agg(F.collect_set("line_no").alias("cut_lines"))
     joined = docs.join(dropped, docs["doc_id"] == F.col("cut_doc"), "left")
     numbered = F.arrays_zip(F.split(docs["text"], "\n").alias("line"), F.sequence(F.lit(0), F.size(F.split(docs["text"], "\n")) - 1).alias("no"))
     left = F.filter(numbered, lambda x: ~F.array_contains("cut_lines", x["no"]))

@@ -26,6 +26,13 @@ def test_recurring_lines_go_and_the_first_stays(spark):
     assert [cleaned[i]["dropped_lines"] for i in range(len(texts))] == [0, 1, 1, 0, 0, 0, 1]
 
 
+def test_long_lines_recur_with_words_changed_all_over(spark):
+    words = sentence(random.Random(6), 60).split()
+    changed = lambda every, new: " ".join(new if i % every == 5 else w for i, w in enumerate(words))
+    texts = [" ".join(words), f"{changed(12, 'other')}\nfirst", f"{changed(6, 'more')}\nsecond"]
+    assert [r["text"] for r in lines.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [texts[0], "first", texts[2]]
+
+
 def test_lines_of_odd_documents(spark):
     texts = odd_texts()
     docs = documents(spark, texts[:10])
