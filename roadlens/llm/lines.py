@@ -4,7 +4,8 @@ Tokens with digits are variable fields.  A line's branch in the tree is its toke
 count and its leading tokens.  At the leaf, the rest of the line is cut into four
 runs, and a template leaves one of them open: two lines of a branch that differ in
 that run only, such as a name or a date, share the template.  Lines of medium length
-have one template with no open run.
+have one template with no open run.  Lines made mostly of
+numbers recur only with the same text.
 
 Long lines may also differ in single tokens all over.  They are cut into more runs than
 a tenth of their tokens, so two lines that are equal in nine tokens of ten have a run in
@@ -37,25 +38,32 @@ def masked(text: Column) -> Column:
     return F.regexp_replace(text, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", VARIABLE)
 
 
-def line_keys(line: Column, min_tokens: int) -> Column:
-    """Hashes of a line's templates, and of its single runs if it is long."""
+def line_keys(literal: Column, line: Column, min_tokens: int) -> Column:
+    """Hashes of a line's templates, and of its single runs if it is long; ``line`` is the masked ``literal``."""
 
     def keys(t: Column) -> Column:
         n = F.size(t)
+        fixed = lambda part: F.size(F.array_remove(part, VARIABLE))
         head = F.xxhash64(n, F.slice(t, 1, LEADING))
         width = F.ceil((n - LEADING) / RUNS).cast("int")
-        runs = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda i: F.xxhash64(F.slice(t, i * width + LEADING + 1, width)))
+        run = lambda i: F.slice(t, i * width + LEADING + 1, width)
+        runs = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda i: F.struct(F.xxhash64(run(i)).alias("h"), fixed(run(i)).alias("fixed"), F.size(run(i)).alias("n")))
 
-        def combined(h: Column) -> Column:
-            return F.array(*[F.xxhash64(head, F.lit(o), *[h[i] for i in range(RUNS) if i != o]) for o in range(RUNS)])
+        def combined(r: Column, all_fixed: Column) -> Column:
+            # Without enough fixed tokens outside the open run, that run stays closed.
+            whole = F.xxhash64(head, *[r[i]["h"] for i in range(RUNS)])
+            enough = lambda o: 2 * (all_fixed - r[o]["fixed"]) >= n - r[o]["n"]
+            return F.array(*[F.when(enough(o), F.xxhash64(head, F.lit(o), *[r[i]["h"] for i in range(RUNS) if i != o])).otherwise(whole) for o in range(RUNS)])
 
-        opened = F.flatten(F.transform(F.array(runs), combined))
+        opened = F.flatten(F.transform(F.array(runs), lambda r: combined(r, fixed(t))))
+        same_text = F.array(F.xxhash64(F.lit("text"), F.regexp_replace(literal, f"{WHITE_SPACE}+$", "")))
         none = F.array().cast("array<bigint>")
-        templates = F.when(n < min_tokens, none).when(n >= OPEN_FROM, opened).otherwise(F.array(F.xxhash64(t)))
+        numbers = 2 * fixed(t) < n
+        templates = F.when(n < min_tokens, none).when(numbers, same_text).when(n >= OPEN_FROM, opened).otherwise(F.array(F.xxhash64(t)))
         parts = F.floor(n / ONE_IN).cast("int") + 1
         part = F.ceil((n - LEADING) / parts).cast("int")
         single = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.xxhash64(head, i, F.slice(t, i * part + LEADING + 1, part)))
-        return F.struct(templates.alias("templates"), F.when((n >= 2 * ONE_IN) & (n >= min_tokens), single).otherwise(none).alias("runs"))
+        return F.struct(templates.alias("templates"), F.when((n >= 2 * ONE_IN) & (n >= min_tokens) & ~numbers, single).otherwise(none).alias("runs"))
 
     # Binding the tokens through an array of one element computes them once per line.
     return F.transform(F.array(tokens_of(line)), keys)[0]
@@ -64,8 +72,9 @@ def line_keys(line: Column, min_tokens: int) -> Column:
 def line_table(docs: DataFrame, min_tokens: int) -> DataFrame:
     """One row per line: doc_id, text_hash, line_no (from 0), templates and runs."""
     text = text_of(docs)
-    lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(masked(text), "\n")).alias("line_no", "line"))
-    keys = line_keys(F.col("line"), min_tokens)
+    both = F.arrays_zip(F.split(text, "\n").alias("literal"), F.split(masked(text), "\n").alias("line"))
+    lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(both).alias("line_no", "both"))
+    keys = line_keys(F.col("both.literal"), F.col("both.line"), min_tokens)
     return lines.select("doc_id", "text_hash", "line_no", keys.alias("keys")).select("doc_id", "text_hash", "line_no", "keys.*")
 
 

@@ -33,6 +33,14 @@ def test_long_lines_recur_with_words_changed_all_over(spark):
     assert [r["text"] for r in lines.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [texts[0], "first", texts[2]]
 
 
+def test_lines_of_numbers_recur_only_with_the_same_numbers(spark):
+    names = "north east south west upper lower"
+    rows = ["1 2 3 4", "sum 10 20 30 40", f"{names} 1 2 3 4 5 6", " ".join(map(str, range(30)))]
+    others = ["5 6 7 8", "sum 11 21 31 41", "north east blue black white lower 6 5 4 3 2 1", " ".join(map(str, range(30, 60)))]
+    texts = ["\n".join(rows), "\n".join(others), "\n".join([rows[0], others[1], "end"])]
+    assert [r["text"] for r in lines.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [*texts[:2], "end"]
+
+
 def test_lines_of_odd_documents(spark):
     texts = odd_texts()
     docs = documents(spark, texts[:10])
