@@ -4,8 +4,8 @@ Tokens with digits are variable fields.  A line's branch in the tree is its toke
 count and its leading tokens.  At the leaf, the rest of the line is cut into four
 runs, and a template leaves one of them open: two lines of a branch that differ in
 that run only, such as a name or a date, share the template.  Lines of medium length
-have one template with no open run.  Lines made mostly of
-numbers recur only with the same text.
+have one template with no open run.  Short lines, and lines made mostly of numbers,
+recur only with the same text.
 
 Long lines may also differ in single tokens all over.  They are cut into more runs than
 a tenth of their tokens, so two lines that are equal in nine tokens of ten have a run in
@@ -59,7 +59,7 @@ def line_keys(literal: Column, line: Column, min_tokens: int) -> Column:
         same_text = F.array(F.xxhash64(F.lit("text"), F.regexp_replace(literal, f"{WHITE_SPACE}+$", "")))
         none = F.array().cast("array<bigint>")
         numbers = 2 * fixed(t) < n
-        templates = F.when(n < min_tokens, none).when(numbers, same_text).when(n >= OPEN_FROM, opened).otherwise(F.array(F.xxhash64(t)))
+        templates = F.when(n == 0, none).when((n < min_tokens) | numbers, same_text).when(n >= OPEN_FROM, opened).otherwise(F.array(F.xxhash64(t)))
         parts = F.floor(n / ONE_IN).cast("int") + 1
         part = F.ceil((n - LEADING) / parts).cast("int")
         single = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.xxhash64(head, i, F.slice(t, i * part + LEADING + 1, part)))
@@ -107,7 +107,7 @@ def mostly_equal(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def drop_recurring_lines(docs: DataFrame, min_tokens: int = 4) -> DataFrame:
     """``docs`` (doc_id, text, ...) without the lines that recur in several different texts.
 
-    Lines with fewer than ``min_tokens`` tokens stay.
+    Lines with fewer than ``min_tokens`` tokens must have the same text, but for white space at the end.
 
     The document with the smallest doc_id keeps its line, so nothing is lost for
     good, and so do exact copies of it: equal texts count as one.  Lines repeated

@@ -41,6 +41,11 @@ def test_lines_of_numbers_recur_only_with_the_same_numbers(spark):
     assert [r["text"] for r in lines.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [*texts[:2], "end"]
 
 
+def test_short_lines_recur_with_the_same_text(spark):
+    texts = ["All rights reserved.\nPage 1", "one\n\nAll rights reserved. \nPage 2", "All rights reserved.\nPage 2\n"]
+    assert [r["text"] for r in lines.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()] == [texts[0], "one\n\nPage 2", ""]
+
+
 def test_lines_of_odd_documents(spark):
     texts = odd_texts()
     docs = documents(spark, texts[:10])
