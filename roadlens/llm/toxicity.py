@@ -27,12 +27,17 @@ SYMBOLS = 27  # the letters, and 0 for anything between words
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"}
 #: Log probabilities of the channel: a letter swapped, a letter repeated, a mark put in.
 SWAPPED, REPEATED, PUT_IN = -0.7, -0.7, -0.3
-LONGEST = 48  # characters of one disguised word; longer runs are codes or keys and stand as they are
+LONGEST = 48  # characters read at once; longer runs are read in parts that overlap by half
 
 WORD = re.compile(r"[^\W\d_]+")
-SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!|](?:[ .\-_*][a-z0-9@$!|]){3,23}(?![^\W_])")
-SWAP = re.compile(r"[013457890@$!|+*._\-][a-z]")
-REPEAT = re.compile(r"([a-z])\1\1")
+SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!|](?:[ .\-_*]+[a-z0-9@$!|]){3,}(?![^\W_])")
+BETWEEN = re.compile(r"[ .\-_]+")
+#: A look-alike or a mark beside a letter, or a letter three times.
+SUSPICIOUS = re.compile(r"[013457890@$!|+*._\-][a-z]|[a-z][013457890@$!|+*]|([a-z])\1\1")
+END_MARKS = re.compile(r"[$!|+*]*")
+#: Digits in place of marks, which the channel can't take for marks put in.
+AS_LETTERS = str.maketrans("$!|+", "5117")
+REPEATED_LETTER = re.compile(r"([a-z])\1+")
 CODES = np.zeros(256, "int64")
 CODES[97:123] = np.arange(1, 27)
 
@@ -91,40 +96,56 @@ class Channel:
             paths = ahead
         return max((s + self.log_p[a][b][0], w) for (a, b), (s, w) in paths.items())[1]
 
+    def parts_read(self, span: str) -> list[str]:
+        """Readings of ``span``, in overlapping parts if it is long."""
+        half = LONGEST // 2
+        parts = {span[i : i + LONGEST] for i in range(0, max(1, len(span) - half), half)}
+        return [self.decode(p) for p in parts]
+
     def restored(self, text: str) -> list[str]:
         """Readings of all suspicious spans of a lower-cased text."""
-        found = [self.decode(m[0]) for m in SPACED.finditer(text)]
-        done = -1
-        for pattern in (SWAP, REPEAT):
-            done = -1
-            for m in pattern.finditer(text):
-                if m.start() < done:
-                    continue
-                at = m.start()
-                start = max(text.rfind(" ", max(0, at - LONGEST), at), text.rfind("\n", max(0, at - LONGEST), at)) + 1
-                ends = [e for e in (text.find(" ", at, at + LONGEST), text.find("\n", at, at + LONGEST)) if e >= 0]
-                done = min(ends) if ends else min(len(text), at + LONGEST)
-                whole = text[start:done]
+        found = []
+        for m in SPACED.finditer(text):
+            found += self.parts_read(BETWEEN.sub("", m[0]))
+        for whole in set(text.split()):
+            if SUSPICIOUS.search(whole):
                 span = whole.rstrip("*$&%#!?.,;:|+-_'\")")
-                if 2 < len(span) < LONGEST and any("a" <= c <= "z" for c in span):
-                    found.append(self.decode(span))
-                    if whole[len(span) :] in ("$", "$$", "!", "+"):  # may be letters too
-                        found.append(self.decode(whole))
+                for s in {span, span + END_MARKS.match(whole, len(span))[0].translate(AS_LETTERS)}:  # marks at the end may be letters too
+                    if len(s) > 2 and any("a" <= c <= "z" for c in s):
+                        found += [r for r in self.parts_read(s) if r != span]  # plain words are no disguise
         return found
 
 
+def squeeze(text: str) -> str:
+    """``text`` with each repeated letter once."""
+    return REPEATED_LETTER.sub(r"\1", text)
+
+
 class ToxicWords:
-    """Weights of words that mark toxic documents."""
+    """Weights of words that mark toxic documents.
+
+    A word also counts with letters repeated, unless that makes one of the ``usual`` words, as "looser" of "loser".
+    """
 
-    def __init__(self, channel: Channel, weights: dict[str, float], prior: float):
+    def __init__(self, channel: Channel, weights: dict[str, float], prior: float, usual: frozenset[str] = frozenset()):
         self.channel, self.weights, self.prior = channel, weights, prior
         self.bounded = {w: re.compile(rf"(?<![^\W\d_]){re.escape(w)}(?![^\W\d_])") for w in weights}
+        self.usual = usual
+        self.squeezed = {w: squeeze(w) for w in weights}
+        self.stretched = {w: re.compile(rf"(?<![^\W\d_]){''.join(re.escape(c) + '+' for c in w)}(?![^\W\d_])") for w in weights}
 
     def score(self, text: str) -> float:
         text = text.lower()
         found = {w for w in self.weights if w in text and self.bounded[w].search(text)}
-        readings = "\n".join(self.channel.restored(text))
-        found |= {w for w in self.weights if w in readings}
+        squeezed = squeeze(text)
+        for w in self.weights.keys() - found:
+            if self.squeezed[w] in squeezed and any(m[0] not in self.usual for m in self.stretched[w].finditer(text)):
+                found.add(w)
+        restored = self.channel.restored(text)
+        readings = "\n".join(restored)
+        # The channel may take a double letter for a repeated one.
+        words = {squeeze(r) for r in restored if r not in self.usual}
+        found |= {w for w in self.weights if w in readings or self.squeezed[w] in words}
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.prior + sum(self.weights[w] for w in found)))))
 
 
@@ -156,7 +177,9 @@ def learn_words(channel: Channel, texts: list[str], labels: list[int], least: fl
         if len(word) > 2 and len(seen) > 2 and odds - 2 * math.sqrt(1 / t + 1 / n) > least:
             weights[word] = odds
     share = (sum(labels) + 0.5) / (len(labels) + 1)
-    return ToxicWords(channel, weights, math.log(share / (1 - share)) - 1)
+    squeezed = {squeeze(w) for w in weights}
+    usual = frozenset(w for w, seen in clean.items() if len(seen) > 1 and squeeze(w) in squeezed)
+    return ToxicWords(channel, weights, math.log(share / (1 - share)) - 1, usual)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 2_500, sample_chars: int = 16_384) -> ToxicWords:

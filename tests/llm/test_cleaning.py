@@ -157,6 +157,19 @@ def test_toxicity_finds_disguised_words(spark):
     assert len(odd) == len(odd_texts()) and all(r["score"] < 0.3 for r in odd)
 
 
+def test_toxicity_finds_further_disguises(spark):
+    _, model = toxic_model(spark)
+    # Made-up disguises of the made-up insults: look-alikes at the end, doubled letters, wide gaps, long runs.
+    spaced = " ".join("katomiresunolavi" + "grobnik" + "katomire")
+    disguises = ["smelf4r", "grobn!k", "5me1far", "groobnik", "smelfarr", "g  r  o  b  n  i  k", "g - r - o - b - n - i - k", spaced, "kato_" * 12 + "gr0bnik" + "_mire" * 6]
+    for disguised in disguises:
+        assert model.score(f"kato mire {disguised} suno") > 0.3, disguised
+    words = toxicity.ToxicWords(model.channel, {"worthless": 9.0, "idiot": 9.0, "loser": 9.0}, -5.0, frozenset({"looser"}))
+    for disguised in ("worthle55", "worthle$$", "idi0t5", "iddiot"):
+        assert words.score(f"a {disguised} thing") > 0.3, disguised
+    assert words.score("a loserr") > 0.3 > words.score("a looser fit")
+
+
 def test_copies_do_not_make_their_words_toxic():
     channel = toxicity.Channel(np.ones((27, 27, 27)))
     rng = random.Random(5)
