@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from roadlens.llm import bpe, packing
 from roadlens.llm.queries import ranks
 from roadlens.llm.tokens import PATTERN, Encoder
@@ -85,3 +87,10 @@ def test_best_fit_takes_the_fullest_sequence_with_room():
         expected.append(room)
     assert sorted(i for s in sequences for i in s) == list(range(len(lengths)))
     assert sorted(64 - sum(lengths[i] for i in s) for s in sequences) == sorted(free)
+
+
+def test_pipeline_decodes_what_it_encoded(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline.queries, "ranks", lambda: {bytes([i]): i for i in range(256)})
+    texts = ["one two", "ÀÉ ß 漢字", "a  b\n"]
+    rows = corpus_pipeline.encode(spark, documents(spark, texts), "").collect()
+    assert {r["doc_id"]: r["decoded_sha256"] for r in rows} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts)}
