@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, exact, licenses, lines, mixing, near, packing, quality, search, toxicity
+from roadlens.llm import bpe, codes, exact, licenses, lines, mixing, near, packing, phrases, quality, search, toxicity, urls
 from roadlens.llm.common import table
 from roadlens.llm.tokens import read_ranks
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Which addresses to take or leave; the longest rule that fits decides.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
 def ranks(folder: str | None = None) -> dict[bytes, int]:
@@ -82,3 +84,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The document that stays for every document, among those that differ in white space only."""
     return exact.exact_copies(table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take or leave every page, by its address."""
+    return urls.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings as codes of eight parts, with the digest of the codebooks."""
+    coded, codebooks = codes.compress_vectors(table(spark, folder, "embeddings"))
+    return coded.withColumn("codebooks_sha256", F.lit(codes.codebook_digest(codebooks)))
