@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     from roadlens.plans import traffic, wordcount
     from roadlens.sources.lines import read_lines, read_lines_stream, with_arrival_id
     from roadlens.streaming.jobs import traffic_stream_job
-    from roadlens.streaming.words import merge_word_totals, word_count_stream
+    from roadlens.streaming.words import word_count_stream, word_totals
 
     spark = _session()
     if args.command == "traffic":
@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
             word_count_stream(read_lines_stream(spark, args.input))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{args.out}/_checkpoint")
-            .foreachBatch(lambda batch, batch_id: merge_word_totals(batch, f"{args.out}/totals"))
+            .foreachBatch(word_totals(f"{args.out}/totals").put)
         )
         if args.once:
             writer = writer.trigger(availableNow=True)

@@ -48,20 +48,12 @@ class Replay:
         """The landing folder as a streaming DataFrame with the table's schema."""
         return self.df.sparkSession.readStream.schema(self.df.schema).parquet(self.landing)
 
-    def run(
-        self, start: Callable[[DataFrame], StreamingQuery | list[StreamingQuery]], closing: DataFrame | None = None
-    ) -> None:
+    def run(self, start: Callable[[DataFrame], StreamingQuery | list[StreamingQuery]]) -> None:
         """Land each slice and run ``start(stream)`` until it has read everything
         landed so far.  ``start`` must use ``trigger(availableNow=True)`` and fixed
-        checkpoint locations, so that each run resumes the previous one.  ``closing``
-        holds rows that arrive by themselves after the last slice."""
-        for i in range(self.slices + (closing is not None)):
-            if i < self.slices:
-                self.land(i)
-            else:
-                closing.write.mode("append").parquet(self.landing)
+        checkpoint locations, so that each run resumes the previous one."""
+        for i in range(self.slices):
+            self.land(i)
             started = start(self.stream())
             for query in started if isinstance(started, list) else [started]:
                 query.awaitTermination()
-                if query.exception() is not None:
-                    raise query.exception()

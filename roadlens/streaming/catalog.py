@@ -9,8 +9,6 @@ All folders are new folders under the shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +17,6 @@ from roadlens.operators import ingest
 from roadlens.operators.speed import speed_violations
 from roadlens.plans.traffic import read_traffic_results
 from roadlens.session import fresh_dir
-from roadlens.sources import keyed_table
 from roadlens.sources import tables as tb
 from roadlens.sources.replay import Replay
 from roadlens.streaming import jobs, reports, sections, stops, words
@@ -27,7 +24,7 @@ from roadlens.streaming import jobs, reports, sections, stops, words
 SLICES = 3
 
 
-def _append_run(spark: SparkSession, table: DataFrame, order: str, name: str, build, closing=None) -> DataFrame:
+def _append_run(spark: SparkSession, table: DataFrame, order: str, name: str, build) -> DataFrame:
     base = fresh_dir(spark, name)
     replay = Replay(table, order, f"{base}/landing", SLICES)
     schema = []
@@ -37,31 +34,40 @@ def _append_run(spark: SparkSession, table: DataFrame, order: str, name: str, bu
         schema[:] = [out.schema]
         return jobs.append_to_files(out, f"{base}/out", f"{base}/checkpoint", available_now=True)
 
-    replay.run(start, closing)
+    replay.run(start)
     return spark.read.schema(schema[0]).parquet(f"{base}/out")
 
 
-def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    table = keyed_table.read(spark, path)
-    return table if table is not None else spark.createDataFrame([], schema)
+def _pass_run(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+    """Replay the position reports into passes; none is late, and all passes close when the table ends."""
+    ends = fresh_dir(spark, f"{name}-ends")
+    table = tb.position_reports(spark, folder)
+    runs = iter(range(1, SLICES + 1))
+
+    def passes(stream):
+        closing = sections.end_of_input(spark, ends, ended=next(runs) == SLICES)
+        return build(stream, delay_seconds=sections.ENDLESS_DELAY_SECONDS, closing=closing)
+
+    return _append_run(spark, table, "seq", name, passes)
 
 
-def _batch_run(spark: SparkSession, table: DataFrame, order: str, name: str, build, sink, mode: str) -> str:
+def _batch_run(spark: SparkSession, table: DataFrame, order: str, name: str, build, sink, mode: str = "append") -> None:
+    """Replay ``table`` into ``sink``, a function of a micro-batch and its id."""
     base = fresh_dir(spark, name)
     replay = Replay(table, order, f"{base}/landing", SLICES)
 
     def start(stream):
-        return (
-            build(stream)
-            .writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{base}/checkpoint")
-            .foreachBatch(lambda batch, batch_id: sink(batch, f"{base}/out"))
-            .trigger(availableNow=True)
-            .start()
-        )
+        writer = build(stream).writeStream.outputMode(mode).option("checkpointLocation", f"{base}/checkpoint")
+        return writer.foreachBatch(sink).trigger(availableNow=True).start()
 
     replay.run(start)
-    return f"{base}/out"
+
+
+def _keyed_run(spark: SparkSession, table: DataFrame, name: str, build, keyed) -> DataFrame:
+    """Replay ``table`` and keep the changed rows of ``build`` in the keyed table that ``keyed`` makes at a path."""
+    kept = keyed(fresh_dir(spark, f"{name}-table"))
+    _batch_run(spark, table, "seq", name, build, kept.put, "update")
+    return kept.read(spark)
 
 
 def stream_parse_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,15 +103,11 @@ def stream_stop_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_zone_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    table = tb.position_reports(spark, folder)
-    build = partial(sections.zone_session_stream, delay_seconds=sections.PATIENT_DELAY_SECONDS)
-    return _append_run(spark, table, "seq", "stream-zone-sessions", build, sections.closing_report(table))
+    return _pass_run(spark, folder, "stream-zone-sessions", sections.zone_session_stream)
 
 
 def stream_section_average_speed(spark: SparkSession, folder: str) -> DataFrame:
-    table = tb.position_reports(spark, folder)
-    build = partial(sections.section_average_speed_stream, delay_seconds=sections.PATIENT_DELAY_SECONDS)
-    return _append_run(spark, table, "seq", "stream-section-average-speed", build, sections.closing_report(table))
+    return _pass_run(spark, folder, "stream-section-average-speed", sections.section_average_speed_stream)
 
 
 def stream_late_zone_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,42 +138,17 @@ def stream_new_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    out = _batch_run(
-        spark,
-        tb.feed_messages(spark, folder),
-        "seq",
-        "stream-word-count",
-        words.word_count_stream,
-        words.merge_word_totals,
-        "update",
-    )
-    return _table_or_empty(spark, out, "word STRING, count BIGINT")
+    return _keyed_run(spark, tb.feed_messages(spark, folder), "stream-word-count", words.word_count_stream, words.word_totals)
 
 
 def stream_word_count_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    out = _batch_run(
-        spark,
-        tb.feed_messages(spark, folder),
-        "seq",
-        "stream-word-count-per-minute",
-        words.word_count_per_minute_stream,
-        words.merge_minute_totals,
-        "update",
-    )
-    return _table_or_empty(spark, out, "minute TIMESTAMP, word STRING, count BIGINT").select("minute", "word", "count")
+    messages = tb.feed_messages(spark, folder)
+    return _keyed_run(spark, messages, "stream-word-count-per-minute", words.word_count_per_minute_stream, words.minute_totals)
 
 
 def vehicle_position_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    out = _batch_run(
-        spark,
-        tb.position_reports(spark, folder),
-        "seq",
-        "vehicle-position-upsert",
-        reports.latest_report_stream,
-        reports.upsert_latest_reports,
-        "update",
-    )
-    return _table_or_empty(spark, out, tb.POSITION_REPORTS)
+    table = tb.position_reports(spark, folder)
+    return _keyed_run(spark, table, "vehicle-position-upsert", reports.latest_report_stream, reports.latest_reports)
 
 
 def running_word_count_stream_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,5 +161,19 @@ def running_word_count_stream_job(spark: SparkSession, folder: str) -> DataFrame
 def traffic_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     base = fresh_dir(spark, "traffic-stream-job")
     replay = Replay(tb.report_lines(spark, folder), "line_id", f"{base}/landing", SLICES)
-    replay.run(lambda stream: jobs.traffic_stream_job(stream, f"{base}/job", available_now=True))
+    runs = iter(range(1, SLICES + 1))
+    replay.run(
+        lambda stream: jobs.traffic_stream_job(
+            stream, f"{base}/job", available_now=True, delay_seconds=sections.ENDLESS_DELAY_SECONDS, ended=next(runs) == SLICES
+        )
+    )
     return read_traffic_results(spark, f"{base}/job")
+
+
+def traffic_replay_job(spark: SparkSession, folder: str) -> DataFrame:
+    base = fresh_dir(spark, "traffic-replay-job")
+    replay = Replay(tb.report_lines(spark, folder), "line_id", f"{base}/landing", SLICES)
+    for i in range(SLICES):
+        replay.land(i)
+        jobs.traffic_replay_job(replay.stream(), f"{base}/results", f"{base}/progress", ended=i == SLICES - 1)
+    return read_traffic_results(spark, f"{base}/results")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators.audit import ALL_COLUMNS
-from roadlens.sources import keyed_table
+from roadlens.sources.keyed_table import KeyedTable
+from roadlens.sources.tables import POSITION_REPORTS
 
 # The first watermark of a query is the epoch and rows at or before it count as
 # late, so the arrival clock starts a year after the epoch.
@@ -44,7 +45,6 @@ def latest_report_stream(reports: DataFrame) -> DataFrame:
     return reports.groupBy("vid").agg(latest.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in ALL_COLUMNS])
 
 
-def upsert_latest_reports(updates: DataFrame, table: str) -> None:
-    """Merge vehicles' latest reports into the table keyed by vid; a row is never
-    replaced by one with a smaller (time, seq)."""
-    keyed_table.merge(updates, table, ["vid"], F.struct("time", "seq"))
+def latest_reports(path: str) -> KeyedTable:
+    """The table of vehicles' latest reports; a row is never replaced by one with a smaller (time, seq)."""
+    return KeyedTable(path, POSITION_REPORTS, ("vid",), F.struct("time", "seq"))

@@ -14,25 +14,33 @@ input that arrives out of time order.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.sections import FIRST_SEGMENT, GAP_SECONDS, LAST_SEGMENT, pass_aggregates
 from roadlens.operators.speed import usable
 
 WATERMARK_DELAY_SECONDS = 1
-# A delay that waits for late reports: passes close later and miss none of them.
+# A delay for reports that arrive out of order: passes close half an hour later.
 PATIENT_DELAY_SECONDS = 1800
+# Longer than any two report times are apart: no report is late, and passes close when the input ends.
+ENDLESS_DELAY_SECONDS = 2**32
+# Added to report times for the event clock, so that none lies before the first watermark, the epoch.
+CLOCK_OFFSET_SECONDS = 2**31
+CLOSING_SCHEMA = "ts TIMESTAMP"
 
 
-def closing_report(reports: DataFrame, seg: int = FIRST_SEGMENT) -> DataFrame:
-    """One far-future report in segment ``seg``, from no vehicle (vid -1).
+def end_of_input(spark: SparkSession, path: str, ended: bool = False) -> DataFrame:
+    """The stream of end marks in the folder ``path``, to pass to ``zone_pass_stream``.
 
-    Sent after the last report of a finished input, it moves the watermark past every open
-    pass, so all of them are emitted; its own pass never closes.
+    It has no rows until it is asked for with ``ended`` set: then a far-future time moves
+    the watermark past every open pass, so all of them are emitted.
     """
-    values = {"seq": -1, "time": 2**31 - 1, "vid": -1, "spd": 0, "xway": 0, "lane": 0, "dir": 0, "seg": seg, "pos": seg * 5280}
-    return reports.sparkSession.range(1).select(*[F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in reports.schema])
+    spark.createDataFrame([], CLOSING_SCHEMA).write.mode("ignore").parquet(path)
+    if ended:
+        end = F.timestamp_seconds(F.lit(2 * (CLOCK_OFFSET_SECONDS + ENDLESS_DELAY_SECONDS)))
+        spark.range(1).select(end.alias("ts")).write.mode("append").parquet(path)
+    return spark.readStream.schema(CLOSING_SCHEMA).parquet(path)
 
 
 def zone_reports(reports: DataFrame, first_seg: int = FIRST_SEGMENT, last_seg: int = LAST_SEGMENT) -> DataFrame:
@@ -45,14 +53,21 @@ def zone_pass_stream(
     last_seg: int = LAST_SEGMENT,
     gap: int = GAP_SECONDS,
     delay_seconds: int = WATERMARK_DELAY_SECONDS,
+    closing: DataFrame | None = None,
 ) -> DataFrame:
     """Closed passes through the zone: vid, time1, time2, reports, segments,
-    complete, xway and dir of the last report, avg_spd.  Append mode."""
+    complete, xway and dir of the last report, avg_spd.  Append mode.
+
+    ``closing`` is a stream of times on the event clock (``end_of_input``), by which
+    the passes of a finished input close."""
     full = (1 << (last_seg - first_seg + 1)) - 1
+    zone = zone_reports(reports, first_seg, last_seg).withColumn(
+        "ts", F.timestamp_seconds(F.col("time").cast("bigint") + CLOCK_OFFSET_SECONDS)
+    )
+    if closing is not None:
+        zone = zone.unionByName(closing, allowMissingColumns=True)
     return (
-        zone_reports(reports, first_seg, last_seg)
-        .withColumn("ts", F.timestamp_seconds("time"))
-        .withWatermark("ts", f"{delay_seconds} seconds")
+        zone.withWatermark("ts", f"{delay_seconds} seconds")
         .groupBy("vid", F.session_window("ts", f"{gap} seconds"))
         .agg(*pass_aggregates(first_seg, flagged=False))
         .select(

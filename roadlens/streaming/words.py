@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadlens.functions.text import tokens
 from roadlens.operators.words import tokenize, word_count
-from roadlens.sources import keyed_table
+from roadlens.sources.keyed_table import KeyedTable
 from roadlens.streaming.state import BUCKET, STATE_BUCKETS, bucket_of
 
 # The state functions run in Python workers; ship them by value.
@@ -43,9 +43,9 @@ def word_count_stream(messages: DataFrame, text: str = "line") -> DataFrame:
     return word_count(messages, text)
 
 
-def merge_word_totals(updates: DataFrame, table: str) -> None:
-    """Merge changed totals into the table keyed by word (totals only grow)."""
-    keyed_table.merge(updates, table, ["word"], F.col("count"))
+def word_totals(path: str) -> KeyedTable:
+    """The table of current totals, kept up with the changed ones."""
+    return KeyedTable(path, "word STRING, count BIGINT", ("word",))
 
 
 def word_count_per_minute_stream(
@@ -62,8 +62,8 @@ def word_count_per_minute_stream(
     )
 
 
-def merge_minute_totals(updates: DataFrame, table: str) -> None:
-    keyed_table.merge(updates, table, ["minute", "word"], F.col("count"))
+def minute_totals(path: str) -> KeyedTable:
+    return KeyedTable(path, "minute TIMESTAMP, word STRING, count BIGINT", ("minute", "word"))
 
 
 def _running(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:

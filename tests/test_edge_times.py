@@ -1,11 +1,11 @@
-"""Far-apart times, late copies and unreadable tables."""
+"""Far-apart times and late copies."""
 
 from __future__ import annotations
 
 import pytest
 
 from roadlens.operators import sections
-from roadlens.sources import keyed_table, tables
+from roadlens.sources import tables
 from roadlens.streaming import catalog as streams
 from roadlens.streaming import reports as stream_reports
 from tests.compare import diff
@@ -37,11 +37,3 @@ def test_streamed_passes_equal_batch_passes(spark, data_dir):
     assert diff(streamed.collect(), sections.section_average_speed(reports).select(*streamed.columns).collect()) == ""
 
 
-def test_an_unreadable_table_is_not_overwritten(spark, tmp_path):
-    table = tmp_path / "table"
-    table.mkdir()
-    (table / "part-0.parquet").write_bytes(b"deliberately not a Parquet file")
-    rows = spark.createDataFrame([(1, 2)], "k int, v int")
-    with pytest.raises(Exception, match="(?i)parquet|footer|part-0"):
-        keyed_table.merge(rows, str(table), ["k"], rows["v"])
-    assert [p.name for p in table.iterdir() if p.suffix == ".parquet"] == ["part-0.parquet"]

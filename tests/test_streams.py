@@ -147,7 +147,6 @@ def test_dedup_drops_copies_in_later_batches(spark, scratch):
 
 
 def test_upsert_never_takes_an_older_report(spark, scratch):
-    from roadlens.sources import keyed_table
     from roadlens.streaming import reports as stream_reports
 
     batches = [
@@ -160,11 +159,11 @@ def test_upsert_never_takes_an_older_report(spark, scratch):
         batches,
         REPORT_SCHEMA,
         stream_reports.latest_report_stream,
-        stream_reports.upsert_latest_reports,
+        lambda path: stream_reports.latest_reports(path).put,
         scratch,
         "update",
     )
-    table = keyed_table.read(spark, f"{scratch}/out")
+    table = stream_reports.latest_reports(f"{scratch}/out").read(spark)
     got = sorted(tuple(r) for r in table.select("seq", "time", "vid", "spd", "xway", "lane", "dir", "seg", "pos").collect())
     assert got == [(0, 100, 1, 50, 0, 1, 0, 1, 5), (3, 20, 2, 60, 0, None, 0, 1, 7)]
 
