@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.operators import audit, flow, ingest, sections, sketches, speed, stops, words
+from roadlens.operators import audit, flow, ingest, jams, sections, sketches, slowdowns, speed, stops, words
 from roadlens.plans import traffic, wordcount
 from roadlens.session import fresh_dir
 from roadlens.sources import tables as tb
@@ -106,6 +106,18 @@ def approx_distinct_vehicles_per_segment(spark: SparkSession, folder: str) -> Da
     return flow.approx_distinct_vehicles_per_segment(tb.position_reports(spark, folder))
 
 
+def traffic_jams(spark: SparkSession, folder: str) -> DataFrame:
+    return jams.traffic_jams(tb.position_reports(spark, folder))
+
+
+def stop_slowdowns(spark: SparkSession, folder: str) -> DataFrame:
+    return slowdowns.stop_slowdowns(tb.position_reports(spark, folder))
+
+
+def vehicle_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.vehicle_id_conflicts(tb.position_reports(spark, folder))
+
+
 def duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
     return audit.duplicate_reports(tb.position_reports(spark, folder))
 
@@ -200,6 +212,10 @@ def word_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return words.word_document_frequency(tb.text_lines(spark, folder))
 
 
+def document_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    return words.document_keywords(tb.text_lines(spark, folder))
+
+
 def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return words.line_token_counts(tb.text_lines(spark, folder))
 

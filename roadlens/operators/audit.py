@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.operators import sequence as sq
+from roadlens.operators.sections import GAP_SECONDS
 from roadlens.sources.tables import REPORT_COLUMNS
 
 ALL_COLUMNS = ["seq", *REPORT_COLUMNS]
@@ -55,6 +56,27 @@ def late_reports(reports: DataFrame, **layout_options) -> DataFrame:
     )
 
 
+def vehicle_id_conflicts(reports: DataFrame, gap: int = GAP_SECONDS, **layout_options) -> DataFrame:
+    """Vehicle ids that several vehicles seem to use: vid, reports, conflicts, first_time.
+
+    Two consecutive reports of an id conflict when they are at most ``gap`` seconds apart
+    but on different highways, or more than one segment apart.  first_time is the
+    earliest time of a conflicting pair's later report.  Copies of a report count once: they
+    stand side by side and never conflict.
+    """
+    df, lay = sq.layout(reports.select("seq", "time", "vid", "xway", "seg"), ["vid"], "time", **layout_options)
+    t = sq.with_neighbors(df, lay, ["seq", "time", "xway", "seg"], before=1)
+    before = lambda c: F.col(sq.prev_name(c))
+    apart = (F.col("xway") != before("xway")) | (F.abs(F.col("seg").cast("bigint") - before("seg")) > 1)
+    conflict = apart & (F.col("time").cast("bigint") - before("time") <= gap)
+    found = t.groupBy("vid").agg(
+        F.count_if(~F.col("seq").eqNullSafe(before("seq"))).alias("reports"),
+        F.count_if(conflict).alias("conflicts"),
+        F.min(F.when(conflict, F.col("time"))).alias("first_time"),
+    )
+    return found.where("conflicts > 0")
+
+
 def report_quality_summary(reports: DataFrame, **layout_options) -> DataFrame:
     """Per xway: rows, duplicate rows (rows minus distinct seq), rows with null
     spd, pos and lane, and late reports (distinct seq) counted under their own xway.
@@ -134,3 +156,13 @@ SELECT vid, seq, time, spd, xway, lane, dir, seg, pos
 FROM position_reports
 QUALIFY row_number() OVER (PARTITION BY vid ORDER BY time DESC, seq DESC) = 1
 """
+
+VEHICLE_ID_CONFLICTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, time, vid, xway, seg FROM position_reports),
+p AS (
+  SELECT vid, time, time - lag(time) OVER w <= 31 AND (xway <> lag(xway) OVER w OR abs(seg - lag(seg) OVER w) > 1) AS conflict
+  FROM r WINDOW w AS (PARTITION BY vid ORDER BY time, seq)
+)
+SELECT vid, count(*) AS reports, count(*) FILTER (conflict) AS conflicts, min(time) FILTER (conflict) AS first_time
+FROM p GROUP BY vid HAVING conflicts > 0
+"""

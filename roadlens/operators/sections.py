@@ -206,10 +206,13 @@ def segment_travel_times(reports: DataFrame, gap: int = GAP_SECONDS, **layout_op
     """Per (xway, dir, seg): the number of vehicle visits, distinct vehicles, and
     the mean and longest observed time in the segment (last minus first report
     time of a visit, so a single-report visit counts 0 s)."""
-    visits = segment_visits(reports, gap, **layout_options).withColumn(
-        "seconds", F.col("last_time") - F.col("first_time")
-    )
-    per_vehicle = visits.groupBy("xway", "dir", "seg", "vid").agg(
+    return travel_times(segment_visits(reports, gap, **layout_options))
+
+
+def travel_times(visits: DataFrame) -> DataFrame:
+    """The totals of ``segment_travel_times`` over ``visits`` (vid, xway, dir, seg, first_time, last_time)."""
+    timed = visits.withColumn("seconds", F.col("last_time") - F.col("first_time"))
+    per_vehicle = timed.groupBy("xway", "dir", "seg", "vid").agg(
         F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("s"), F.max("seconds").alias("m")
     )
     return per_vehicle.groupBy("xway", "dir", "seg").agg(

@@ -19,6 +19,7 @@ RUNNING_CHUNK = 100_000
 # one task ranks for a single word.
 BLOCK_LINES = 50_000
 TOP_WORDS = 100
+KEYWORDS = 10
 
 
 def tokenize(lines: DataFrame, text: str = "line", keep: list[str] | tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -112,6 +113,24 @@ def word_document_frequency(lines: DataFrame, text: str = "line", doc: str = "do
     )
 
 
+def document_keywords(lines: DataFrame, text: str = "line", doc: str = "doc", k: int = KEYWORDS) -> DataFrame:
+    """The ``k`` words that best tell each document from all others: doc, rank, word, count, docs, score.
+
+    A word's score is its count in the document times ln(documents / documents with the
+    word), to six decimals; ties go to the word that sorts first.  Documents without words
+    have no rows but count as documents.  Each task keeps ``k`` words of a document before
+    they meet, so no task holds all words of a large one.
+    """
+    documents = lines.agg(F.count_distinct(doc)).first()[0]
+    counts = word_count_per_doc(lines, text, doc)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    score = F.round(F.col("count") * F.log(F.lit(float(documents)) / F.col("docs")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score)
+    best = Window.partitionBy(doc).orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select(doc, "rank", "word", "count", "docs", "score")
+
+
 def line_token_counts(lines: DataFrame, text: str = "line") -> DataFrame:
     """Per line, null and blank ones included: line_id, doc, line_no, the number of
     tokens and of distinct tokens.  A projection; nothing is shuffled."""
@@ -192,6 +211,18 @@ FROM (SELECT doc, unnest({_TOKENS}) AS word FROM text_lines)
 GROUP BY word
 """
 
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_PER_DOC_SQL}),
+d AS (SELECT word, count(*) AS docs FROM c GROUP BY word),
+s AS (
+  SELECT doc, word, count, docs,
+         round(count * ln((SELECT count(DISTINCT doc) FROM text_lines)::DOUBLE / docs), 6) AS score
+  FROM c JOIN d USING (word)
+)
+SELECT doc, CAST(row_number() OVER (PARTITION BY doc ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, docs, score
+FROM s QUALIFY rank <= 10
+"""
+
 LINE_TOKEN_COUNTS_SQL = f"""
 SELECT line_id, doc, line_no,
        CAST(coalesce(len(t), 0) AS INTEGER) AS tokens,

@@ -57,6 +57,10 @@ class KeyedTable:
         if (batch_id + 1) % self.snapshot_every == 0:
             append_batch(self._merged(rows.sparkSession, batch_id + 1), f"{self.path}/snapshots", batch_id)
 
+    def change(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch put."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/changes/{batch_id:09d}")
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table after all batches, or after those ``before`` a batch id."""
         if before is None:

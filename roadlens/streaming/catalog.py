@@ -18,8 +18,9 @@ from roadlens.operators.speed import speed_violations
 from roadlens.plans.traffic import read_traffic_results
 from roadlens.session import fresh_dir
 from roadlens.sources import tables as tb
+from roadlens.sources.keyed_table import appended
 from roadlens.sources.replay import Replay
-from roadlens.streaming import jobs, reports, sections, stops, words
+from roadlens.streaming import jobs, reports, sections, stops, trends, visits, warnings, words
 
 SLICES = 3
 
@@ -151,6 +152,27 @@ def vehicle_position_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _keyed_run(spark, table, "vehicle-position-upsert", reports.latest_report_stream, reports.latest_reports)
 
 
+def stream_trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_dir(spark, "stream-trending-words-tables")
+    messages = tb.feed_messages(spark, folder)
+    _batch_run(spark, messages, "seq", "stream-trending-words", words.word_count_per_minute_stream, trends.trend_sink(out), "update")
+    return trends.current_trends(trends.minute_rankings(f"{out}/rankings").read(spark))
+
+
+def stream_segment_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    runs = visits.vehicle_runs(fresh_dir(spark, "stream-segment-travel-times-runs"))
+    table = tb.position_reports(spark, folder)
+    _batch_run(spark, table, "seq", "stream-segment-travel-times", visits.report_blocks, visits.run_sink(runs), "update")
+    return visits.current_travel_times(runs.read(spark), ended=True)
+
+
+def stream_stop_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_dir(spark, "stream-stop-warnings-tables")
+    sink = warnings.warning_sink(f"{out}/warnings", f"{out}/state")
+    _batch_run(spark, tb.position_reports(spark, folder), "seq", "stream-stop-warnings", lambda s: s, sink)
+    return appended(spark, f"{out}/warnings", warnings.WARNINGS)
+
+
 def running_word_count_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     base = fresh_dir(spark, "running-word-count-stream-job")
     replay = Replay(tb.feed_messages(spark, folder), "seq", f"{base}/landing", SLICES)

@@ -130,7 +130,7 @@ def run_foreach_batches(spark, batches, schema, build, sink, base, mode):
             build(stream)
             .writeStream.outputMode(mode)
             .option("checkpointLocation", f"{base}/checkpoint")
-            .foreachBatch(lambda batch, batch_id: sink(batch, f"{base}/out"))
+            .foreachBatch(sink(f"{base}/out"))
             .trigger(availableNow=True)
             .start()
         )
