@@ -2,19 +2,23 @@
 
 Every text is reduced to its set of word shingles and to minwise tokens of that set.
 A tree puts documents with two equal minwise tokens into one node.  Nodes that are still
-large branch again, into two nodes on further tokens that the node's path selects, so
-similar documents stay together in at least one branch while others part.  Small nodes
-are compared exhaustively.  Several independent trees bring the recall of a pair at the
-threshold above 0.999.
-
-Large groups of near copies never part.  All documents of a node are therefore first
-compared with its smallest member, which costs one link each.  What that settles is one
-component; only documents outside it are compared with the others.  Every link is
-confirmed on the full shingle sets.
+large branch again on further tokens, so similar documents stay together in at least one
+branch while others part.  Small nodes are compared exhaustively.
+Several independent trees bring the recall of a pair at the threshold above 0.999.
+
+Large groups of near copies would never part, since they share nearly all tokens.  All
+documents of a node are therefore first compared with its leader, the one with the
+smallest doc_id, which costs one comparison each and settles most of the group.  If two of the
+others are linked and one of them isn't linked to the leader, either they have a shingle in
+common that the leader lacks, or the other one's set is smaller than the leader's.  So documents like the
+leader branch on the shingles that it lacks, in which unrelated edits of one text have nothing
+in common, and only smaller sets are looked up besides.  Every link is confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -23,13 +27,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import broadcast_if_small, keep, text_of
+from roadlens.llm.common import broadcast_if_small, store, text_of
 
-TREES = 12
-DEPTH = 2  # levels of a tree
+TREES = 12  # for similarities of 0.8 and more
+MORE_TREES = 32
 TOKENS = 64
-OTHER_BITS = 30  # of 128 sketch bits that similar sets may differ in
 SMALL = 48  # documents of a node that are compared exhaustively
+SPREAD = 1000  # comparisons with one document that a task makes
 
 _RANDOM = np.random.default_rng(11)
 #: Odd multipliers of the minwise hash functions.
@@ -46,6 +50,11 @@ POWERS = np.cumprod(np.full(PIECE, BASE, "uint64"))
 INVERSE_POWERS = np.cumprod(np.full(PIECE, BASE_INVERSE, "uint64"))
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Store a step's result as a table.  Its size is then known, where a checkpoint would multiply estimates from step to step."""
+    return store(df, "near-duplicates")
+
+
 def word_hashes(raw: bytes) -> np.ndarray:
     """64-bit hashes of the words of a UTF-8 text, in order: sums of its bytes' numbers times powers of a base."""
     found = []
@@ -101,19 +110,26 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     return rows.mapInPandas(sign, "doc_id long, n_shingles long, digest string, tokens array<int>, s1 long, s2 long")
 
 
-def alike(x: dict, y: dict, percent: int) -> Column:
-    """Whether two sets may reach the threshold: sizes within it, and few different sketch bits.
+def other_bits(percent: int) -> int:
+    """Of 128 sketch bits, how many two sets at the threshold may differ in, but for about one pair in ten thousand."""
+    apart = 1 - percent / 100
+    return math.ceil(TOKENS * apart + 4.2 * math.sqrt(TOKENS * (1.5 * apart - apart**2)))
 
-    Similarities of 0.8 and more differ in at most OTHER_BITS of 128 bits, but for about one pair in ten thousand.
-    """
+
+def alike(x: dict, y: dict, percent: int) -> Column:
+    """Whether two sets may reach the threshold: sizes within it, and few different sketch bits."""
     sizes = 100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"])
-    return sizes & (F.bit_count(x["s1"].bitwiseXOR(y["s1"])) + F.bit_count(x["s2"].bitwiseXOR(y["s2"])) <= OTHER_BITS)
+    return sizes & (F.bit_count(x["s1"].bitwiseXOR(y["s1"])) + F.bit_count(x["s2"].bitwiseXOR(y["s2"])) <= other_bits(percent))
+
 
+def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare the full shingle sets of ``pairs`` (a, b, deep): linked if 100 * intersection >= percent * union.
 
-def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold: 100 * intersection >= percent * union."""
-    pairs = keep(pairs)
-    ids = keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    ``rest`` has short hashes of the shingles that b has and a lacks, where ``deep`` asks for them.
+    ``most`` is the largest set that b can be linked to if both have only shingles of a in common.
+    """
+    pairs = stored(pairs)
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -121,18 +137,25 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
 
     texts = docs.select("doc_id", text_of(docs).alias("text")).join(broadcast_if_small(ids), F.col("doc_id") == F.col("id"), "left_semi")
     sets = texts.dropDuplicates(["doc_id"]).mapInPandas(sets_of, "id long, shingles binary")
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s_{x}"))
+    # A document with many partners is copied, so that its comparisons spread over tasks.
+    copies = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / SPREAD).alias("copies"))
+    dealt = pairs.join(copies, "a").withColumn("copy", F.pmod(F.xxhash64("b"), F.col("copies"))).drop("copies")
+    first = sets.join(copies, F.col("id") == F.col("a")).select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"), F.col("shingles").alias("s_a"))
+    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("s_b"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            good = []
-            for x, y in zip(batch["s_a"], batch["s_b"], strict=True):
+            linked, rest, most = [], [], []
+            for x, y, deep in zip(batch["s_a"], batch["s_b"], batch["deep"], strict=True):
                 x, y = np.frombuffer(x, "uint64"), np.frombuffer(y, "uint64")
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.loc[good, ["a", "b"]]
+                more = y[~np.isin(y, x, assume_unique=True)]
+                common = len(y) - len(more)
+                linked.append(100 * common >= percent * (len(x) + len(more)))
+                most.append((100 + percent) * common // percent - len(y))
+                rest.append((more >> np.uint64(33)).astype("int32") if deep else [])
+            yield batch[["a", "b"]].assign(linked=linked, rest=rest, most=most)
 
-    return keep(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(compare, "a long, b long"))
+    return stored(dealt.join(second, "b").join(first, ["a", "copy"]).mapInPandas(compare, "a long, b long, linked boolean, rest array<int>, most long"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -141,74 +164,98 @@ def components(edges: DataFrame) -> DataFrame:
     Each step takes the smallest label among a row's neighbours and then that
     label's own label, so long chains shorten quickly.
     """
-    both = keep(edges.select("a", "b").union(edges.select("b", "a")).distinct())
-    labels = keep(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("component")))
+    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct())
+    labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("component")))
     while True:
         near = both.join(labels, both["b"] == labels["id"]).groupBy("a").agg(F.min("component").alias("least"))
         lower = labels.join(near, labels["id"] == near["a"]).select("id", F.least("component", "least").alias("next"), "component")
         jump = labels.select(F.col("id").alias("next"), F.col("component").alias("far"))
-        moved = keep(lower.join(jump, "next").select("id", F.least("next", "far").alias("new"), "component"))
+        moved = stored(lower.join(jump, "next").select("id", F.least("next", "far").alias("new"), "component"))
         labels = moved.select("id", F.col("new").alias("component"))
         if not moved.where("new != component").limit(1).count():
             return labels
 
 
-def branch(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Put the members of each node into two new ones, each by two tokens that the node selects."""
-    pick = lambda i: F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
-    ways = F.array(*[F.xxhash64("node", pick(i), F.get("tokens", pick(i)), pick(i + 1), F.get("tokens", pick(i + 1))) for i in (0, 2)])
-    return members.select("node", "rep").join(sets, "rep").select("rep", "n", "s1", "s2", F.explode(ways).alias("node")).distinct()
+def with_leaders(nodes: DataFrame) -> DataFrame:
+    """Members of nodes with more than one, with the node's size and its leader, the member with the smallest doc_id."""
+    leader = F.min(F.struct("rep", "n", "s1", "s2")).alias("leader")
+    return nodes.join(nodes.groupBy("node").agg(leader, F.count(F.lit(1)).alias("size")).where("size > 1"), "node")
 
 
-def open_nodes(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of nodes that still hold several components, with their component, the node's size and its leader's component."""
-    own = nodes.join(labels.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    mixed = own.groupBy("node").agg(
-        F.count(F.lit(1)).alias("size"), F.min("component").alias("least"), F.max("component").alias("most"), F.min(F.struct("rep", "component"))["component"].alias("main")
-    ).where("least != most")
-    return own.join(mixed.select("node", "size", "main"), "node")
+def unsettled(led: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of nodes that still hold several components, with their component."""
+    own = led.join(labels.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    mixed = own.groupBy("node").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    return own.join(mixed.select("node"), "node", "left_semi")
+
+
+def pairs_within(groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of alike members of one group that are in different components.
+
+    ``groups`` has group, rep, n, s1, s2 and component, and ``done``: members with the same one have been paired before.
+    """
+    xs, ys = ({c: F.col(f"{at}.{c}") for c in ("group", "rep", "n", "s1", "s2", "component", "done")} for at in ("x", "y"))
+    other = (xs["group"] == ys["group"]) & (xs["rep"] < ys["rep"]) & (xs["component"] != ys["component"])
+    new = xs["done"].isNull() | ys["done"].isNull() | (xs["done"] != ys["done"])
+    return groups.alias("x").join(groups.alias("y"), other & new & alike(xs, ys, percent)).select(xs["rep"].alias("a"), ys["rep"].alias("b"))
+
+
+def crowded_pairs(crowded: DataFrame, stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs to compare in ``crowded`` nodes, after ``stars`` compared their members with the leaders.
+
+    Of the members like a leader, those meet that have a shingle in common which it lacks, or of which
+    one is small enough to do without.  Members that aren't linked to the leader also branch by two
+    tokens that the node selects, in two ways.
+    """
+    fields = ["rep", "n", "s1", "s2", "component"]
+    members = crowded.select("node", *fields, F.col("leader.rep").alias("lead")).where("rep != lead")
+    found = stars.select(F.col("a").alias("lead"), F.col("b").alias("rep"), "linked", "rest", "most")
+    near = stored(members.drop("node").distinct().join(found, ["lead", "rep"]))
+    xs, ys = ({c: F.col(f"{at}.{c}") for c in [*fields, "lead", "most"]} for at in ("x", "y"))
+    smaller = (xs["lead"] == ys["lead"]) & (ys["n"] <= xs["most"]) & (xs["component"] != ys["component"]) & alike(xs, ys, percent)
+    met = near.where("not linked").alias("x").join(near.alias("y"), smaller)
+    without = met.select(F.least(xs["rep"], ys["rep"]).alias("a"), F.greatest(xs["rep"], ys["rep"]).alias("b"))
+    beyond = near.select(*fields, "linked", F.explode("rest").alias("shingle"), "lead")
+    beyond = beyond.withColumn("group", F.xxhash64("lead", "shingle")).withColumn("done", F.when(F.col("linked"), F.lit(0)).cast("long"))
+
+    known = members.join(found.drop("rest", "most"), ["lead", "rep"], "left").where("linked is null or not linked")
+    pick = lambda i: F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
+    ways = F.array(*[F.xxhash64("node", pick(i), F.get("tokens", pick(i)), pick(i + 1), F.get("tokens", pick(i + 1))) for i in (0, 2)])
+    done = F.when(F.col("linked").isNotNull(), F.col("lead")).alias("done")
+    apart = known.join(sets.select("rep", "tokens"), "rep").select(*fields, F.explode(ways).alias("group"), done)
+    return without.union(pairs_within(stored(beyond.select(*fields, "group", "done")), percent)).union(pairs_within(stored(apart), percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Classes of near-duplicate documents in ``docs`` (doc_id, text).
 
     Two documents are linked when their sets of ``width``-word shingles (words in lower
-    case A-Z, split at white space) have a Jaccard similarity of ``percent`` / 100 or more.
+    case A-Z, split at white space) have a Jaccard similarity of ``percent`` / 100 or more, 0.5 at least.
     Returns one row per input row: doc_id, n_shingles, component_id (the smallest doc_id
     reachable over links) and kept.  Null and empty texts are linked with nothing; equal
     sets are always linked.  doc_id must be unique; rows without one are not linked.
     """
-    signed = keep(signatures(docs, width))
+    if not 50 <= percent <= 100:
+        raise ValueError("the sketches find similarities of 50 to 100 percent")
+    trees = TREES if percent >= 80 else MORE_TREES
+    signed = stored(signatures(docs, width))
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     first = [F.first(c).alias(c) for c in ("tokens", "s1", "s2")]
-    sets = keep(usable.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), *first))
-    roots = F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(2 * t)), F.get("tokens", F.lit(2 * t + 1))) for t in range(TREES)])
-    nodes = keep(sets.select("rep", "n", "s1", "s2", F.explode(roots).alias("node")))
-    links, pairs = None, None
-    for level in range(DEPTH):
-        leader = F.min(F.struct("rep", "n", "s1", "s2")).alias("leader")
-        led = nodes.join(nodes.groupBy("node").agg(leader, F.count(F.lit(1)).alias("size")).where("size > 1"), "node")
-        own, lead = ({c: F.col(f"{at}{c}") for c in ("rep", "n", "s1", "s2")} for at in ("", "leader."))
-        stars = led.where((own["rep"] != lead["rep"]) & alike(own, lead, percent)).select(lead["rep"].alias("a"), own["rep"].alias("b"))
-        new = confirmed(stars.distinct(), docs, width, percent)
-        links = new if links is None else links.union(new)
-        labels = components(links)
-
-        left = keep(open_nodes(nodes, labels))
-        ready = left if level == DEPTH - 1 else left.where(F.col("size") <= SMALL)
-        # A pair needs a member outside the leader's component; the others are connected already.
-        x, y = ready.where("component != main").alias("x"), ready.alias("y")
-        xs, ys = ({c: F.col(f"{at}.{c}") for c in ("rep", "n", "s1", "s2", "component", "main")} for at in ("x", "y"))
-        once = (ys["component"] == ys["main"]) | (xs["rep"] < ys["rep"])
-        met = x.join(y, (F.col("x.node") == F.col("y.node")) & (xs["component"] != ys["component"]) & once & alike(xs, ys, percent))
-        found = keep(met.select(F.least(xs["rep"], ys["rep"]).alias("a"), F.greatest(xs["rep"], ys["rep"]).alias("b")).distinct())
-        pairs = found if pairs is None else pairs.union(found)
-        large = left.where(F.col("size") > SMALL)
-        if level == DEPTH - 1 or not large.limit(1).count():
-            break
-        nodes = keep(branch(large, sets))
-
-    more = confirmed(pairs.distinct(), docs, width, percent)
+    sets = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), *first))
+    roots = F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(2 * t)), F.get("tokens", F.lit(2 * t + 1))) for t in range(trees)])
+    nodes = stored(sets.select("rep", "n", "s1", "s2", F.explode(roots).alias("node")))
+    led = with_leaders(nodes)
+    own, lead = ({c: F.col(f"{at}{c}") for c in ("rep", "n", "s1", "s2")} for at in ("", "leader."))
+    near = led.where((own["rep"] != lead["rep"]) & alike(own, lead, percent)).groupBy(lead["rep"].alias("a"), own["rep"].alias("b"))
+    stars = compared(near.agg(F.bool_or(F.col("size") > SMALL).alias("deep")), docs, width, percent)
+    links = stars.where("linked").select("a", "b")
+    labels = components(links)
+
+    left = stored(unsettled(led, labels))
+    small = left.where((F.col("size") <= SMALL) & (own["rep"] != lead["rep"])).withColumnRenamed("node", "group")
+    pairs = pairs_within(small.withColumn("done", F.lit(None).cast("long")), percent)
+    pairs = pairs.union(crowded_pairs(left.where(F.col("size") > SMALL), stars, sets, percent)).distinct()
+    more = compared(pairs.withColumn("deep", F.lit(False)), docs, width, percent).where("linked").select("a", "b")
     if more.limit(1).count():
         labels = components(links.union(more))
     classes = sets.join(labels, sets["rep"] == labels["id"], "left").select("digest", F.coalesce("component", "rep").alias("component_id"))

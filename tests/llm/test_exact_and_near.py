@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from roadlens.llm import exact, near
 
 from .rows import SCHEMA, documents, odd_texts, sentence
@@ -97,6 +99,23 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert near.drop_near_duplicates(documents(spark, texts)).count() == 21
 
 
+@pytest.mark.parametrize("percent", [85, 60])
+def test_copies_around_the_threshold_match_brute_force(spark, percent):
+    """Copies of one text, most of them just too far from it, in families that share some of their changes."""
+    rng = random.Random(6)
+    base = sentence(rng, 150)
+    texts = [base]
+    for _ in range(12):
+        parent = edited(rng, base, rng.randint(1, 14))
+        texts += [parent, *(edited(rng, parent, rng.randint(0, 4)) for _ in range(9))]
+    texts += [edited(rng, base, rng.randint(0, 20)) for _ in range(200)]
+    rng.shuffle(texts)
+    found = {tuple(r) for r in near.near_duplicates(documents(spark, texts), 3, percent).collect()}
+    expected = expected_classes(texts, 3, percent)
+    assert percent < 85 or 20 < len({r[2] for r in expected}) < len(texts) - 50
+    assert found == expected
+
+
 def test_rows_without_an_id_are_not_linked(spark):
     docs = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (2, "a b c")], "doc_id long, text string")
     assert {tuple(r)[2] for r in near.near_duplicates(docs).collect()} == {None, 1}
