@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.session import shared_dir
+from roadlens.session import fresh_dir
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -17,10 +18,15 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     end are all linked to the least among them.  Larger neighbours are linked in one half of a round and
     smaller ones in the other, so edges don't multiply, and paths of any length shrink to
     stars in a number of rounds that grows with the logarithm of their length.  Each
-    round is stored in the session's checkpoint folder.
+    round is stored as a table in the shared folder.
     """
-    shared_dir(edges.sparkSession)
-    keys = list(scope)
+    spark, folder = edges.sparkSession, fresh_dir(edges.sparkSession, "components")
+    keys, rounds = list(scope), count()
+
+    def stored(links: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(rounds)}"
+        links.write.parquet(path)
+        return spark.read.schema(links.schema).parquet(path)
 
     def relinked(links: DataFrame, larger: bool) -> DataFrame:
         """Link the larger (or the smaller) neighbours of each end, and the end itself, to the least of its neighbours."""
@@ -35,9 +41,9 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
         return out.where("a != b").distinct()
 
     # Links run from the larger end to the smaller one.
-    links = edges.select(*keys, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
+    links = stored(edges.select(*keys, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     while True:
-        new = relinked(relinked(links, larger=True), larger=False).checkpoint()
+        new = stored(relinked(relinked(links, larger=True), larger=False))
         if not new.exceptAll(links).limit(1).count() and new.count() == links.count():
             break
         links = new
