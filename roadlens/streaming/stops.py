@@ -5,42 +5,65 @@ reports in state.  Per micro-batch, a vehicle's new reports (in arrival order)
 are appended to the saved ones, every window of ``n`` equal positions that ends in
 a new report is emitted, and the last ``n - 1`` reports are saved again.  Windows
 therefore span micro-batches, as in the batch result ordered by arrival.
-Vehicles are grouped into hash buckets for the state (``roadlens.streaming.state``).
+Vehicles are dealt to hash buckets, and each has its own state (``roadlens.streaming.state``).
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from roadlens.operators.speed import usable
 from roadlens.operators.stops import STOP_REPORTS
-from roadlens.streaming.state import BUCKET, STATE_BUCKETS, bucket_of
+from roadlens.streaming.state import BUCKET, STATE_BUCKETS, bucket_of, keep_state_on_disk
 
 # The state function runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FIELDS = ["vid", "time", "xway", "seg", "dir", "pos"]
 OUTPUT_SCHEMA = "time1 INT, time2 INT, vid INT, xway INT, seg INT, dir INT, pos INT"
-STATE_SCHEMA = ", ".join(f"{f} ARRAY<INT>" for f in _FIELDS)
+
+
+class _PerVehicle(StatefulProcessor):
+    """Keeps rows of ``fields`` per vehicle, one state entry each.
+
+    ``step`` takes the new reports and the rows kept for their vehicles, as arrays by field.  It returns the
+    output and the rows to keep instead, in the order of vid.
+    """
+
+    def __init__(self, fields: list[str], step: Callable[[pd.DataFrame, dict], tuple[pd.DataFrame | None, dict]]):
+        self.fields, self.step = fields, step
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.kept = handle.getMapState("kept", "vehicle INT", ", ".join(f"{f} ARRAY<BIGINT>" for f in self.fields))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows), ignore_index=True)
+        found = [v for v in map(self.kept.getValue, zip(new["vid"].unique().tolist(), strict=True)) if v]
+        saved = {f: np.array([x for v in found for x in v[i]], "int64") for i, f in enumerate(self.fields)}
+        out, left = self.step(new, saved)
+        vid = left["vid"]
+        starts = np.flatnonzero(np.diff(vid, prepend=vid[:1] - 1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(vid)], strict=True):
+            self.kept.updateValue((int(vid[start]),), tuple(left[f][start:end].tolist() for f in self.fields))
+        if out is not None:
+            yield out
+
+    def close(self) -> None:
+        pass
 
 
 def _windows(n: int):
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    def step(new: pd.DataFrame, saved: dict) -> tuple[pd.DataFrame | None, dict]:
         new = new.sort_values("seq", kind="stable")[_FIELDS]
-        if state.exists:
-            saved = pd.DataFrame({f: np.asarray(v, dtype="int64") for f, v in zip(_FIELDS, state.get)})
-            rows = pd.concat([saved, new], ignore_index=True)
-        else:
-            rows = new
+        rows = pd.concat([pd.DataFrame(saved), new], ignore_index=True)
+        out = None
         # Saved reports arrived before the new ones; the stable sort keeps them first.
         rows = rows.sort_values("vid", kind="stable", ignore_index=True)
         vid = rows["vid"].to_numpy()
@@ -54,7 +77,7 @@ def _windows(n: int):
             idx = np.nonzero(same)[0]
             if len(idx):
                 span = np.stack([times[j : j + k] for j in range(n)])
-                yield pd.DataFrame(
+                out = pd.DataFrame(
                     {
                         "time1": span.min(axis=0)[idx].astype("int32"),
                         "time2": span.max(axis=0)[idx].astype("int32"),
@@ -66,7 +89,7 @@ def _windows(n: int):
                     }
                 )
         tail = rows.groupby("vid", sort=False).tail(n - 1) if n > 1 else rows.iloc[0:0]
-        state.update(tuple([int(x) for x in tail[f].tolist()] for f in _FIELDS))
+        return out, {f: tail[f].to_numpy("int64") for f in _FIELDS}
 
     return step
 
@@ -76,25 +99,19 @@ def stopped_vehicle_stream(reports: DataFrame, n: int = STOP_REPORTS, buckets: i
     time1, time2, vid, xway, seg, dir, pos.  ``seq`` orders the reports of one
     micro-batch and may have any type that sorts.  Append mode; the state holds
     ``n - 1`` reports per vehicle and does not expire."""
+    keep_state_on_disk(reports.sparkSession)
     df = usable(reports).select("seq", *_FIELDS, bucket_of("vid", buckets=buckets))
-    return df.groupBy(BUCKET).applyInPandasWithState(
-        _windows(n), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return df.groupBy(BUCKET).transformWithStateInPandas(_PerVehicle(_FIELDS, _windows(n)), OUTPUT_SCHEMA, "append", "none")
 
 
 INCIDENT_SCHEMA = (
     "vid INT, first_seq BIGINT, pos INT, xway INT, seg INT, dir INT, start_time INT, end_time INT, reports BIGINT"
 )
 _RUN_FIELDS = ["vid", "first_seq", "pos", "xway", "seg", "dir", "start_time", "end_time", "reports"]
-RUN_STATE_SCHEMA = ", ".join(
-    f"{f} ARRAY<{'BIGINT' if f in ('first_seq', 'reports') else 'INT'}>" for f in _RUN_FIELDS
-)
 
 
 def _incidents(n: int):
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    def step(new: pd.DataFrame, saved: dict) -> tuple[pd.DataFrame | None, dict]:
         # Each new report is a run piece of length one; saved open runs are pieces
         # too and come first, so that a vehicle's new reports continue them.
         pieces = {
@@ -108,16 +125,11 @@ def _incidents(n: int):
             "end_time": new["time"].to_numpy("int64"),
             "reports": np.ones(len(new), dtype="int64"),
         }
-        saved_first = np.zeros(len(new), dtype="int64")
-        if state.exists:
-            saved = [np.asarray(v, dtype="int64") for v in state.get]
-            pieces = {f: np.concatenate([s, pieces[f]]) for f, s in zip(_RUN_FIELDS, saved)}
-            saved_first = np.concatenate([np.full(len(saved[0]), -1, dtype="int64"), saved_first])
+        saved_first = np.repeat([-1, 0], [len(saved["vid"]), len(new)])
+        pieces = {f: np.concatenate([saved[f], pieces[f]]) for f in _RUN_FIELDS}
         order = np.lexsort((pieces["first_seq"], saved_first, pieces["vid"]))
         pieces = {f: a[order] for f, a in pieces.items()}
         vid, pos = pieces["vid"], pieces["pos"]
-        if len(vid) == 0:
-            return
         starts = np.ones(len(vid), dtype=bool)
         starts[1:] = (vid[1:] != vid[:-1]) | (pos[1:] != pos[:-1])
         at = np.flatnonzero(starts)
@@ -129,13 +141,10 @@ def _incidents(n: int):
         rv = runs["vid"]
         is_open = np.ones(len(rv), dtype=bool)
         is_open[:-1] = rv[:-1] != rv[1:]
-        state.update(tuple([int(x) for x in runs[f][is_open]] for f in _RUN_FIELDS))
         done = ~is_open & (runs["reports"] >= n)
-        if done.any():
-            out = {f: runs[f][done] for f in _RUN_FIELDS}
-            yield pd.DataFrame(
-                {f: out[f].astype("int64" if f in ("first_seq", "reports") else "int32") for f in _RUN_FIELDS}
-            )
+        types = {f: "int64" if f in ("first_seq", "reports") else "int32" for f in _RUN_FIELDS}
+        out = pd.DataFrame({f: runs[f][done].astype(t) for f, t in types.items()}) if done.any() else None
+        return out, {f: runs[f][is_open] for f in _RUN_FIELDS}
 
     return step
 
@@ -146,10 +155,9 @@ def stop_incident_stream(reports: DataFrame, n: int = STOP_REPORTS, buckets: int
     the vehicle reports another position (the run is then closed).  vid, first_seq,
     pos, xway, seg and dir of the first report, start and end time, run length.
     Append mode; the state holds each vehicle's open run."""
+    keep_state_on_disk(reports.sparkSession)
     df = usable(reports).select("seq", *_FIELDS, bucket_of("vid", buckets=buckets))
-    return df.groupBy(BUCKET).applyInPandasWithState(
-        _incidents(n), INCIDENT_SCHEMA, RUN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return df.groupBy(BUCKET).transformWithStateInPandas(_PerVehicle(_RUN_FIELDS, _incidents(n)), INCIDENT_SCHEMA, "append", "none")
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the final result

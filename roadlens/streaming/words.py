@@ -19,17 +19,16 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from roadlens.functions.text import tokens
 from roadlens.operators.words import tokenize, word_count
 from roadlens.sources.keyed_table import KeyedTable
-from roadlens.streaming.state import BUCKET, STATE_BUCKETS, bucket_of
+from roadlens.streaming.state import BUCKET, STATE_BUCKETS, bucket_of, keep_state_on_disk
 
 # The state functions run in Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,55 +65,60 @@ def minute_totals(path: str) -> KeyedTable:
     return KeyedTable(path, "minute TIMESTAMP, word STRING, count BIGINT", ("minute", "word"))
 
 
-def _running(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    order = np.lexsort((new["token_no"].to_numpy(), new["seq"].to_numpy()))
-    new = new.iloc[order].reset_index(drop=True)
-    totals = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-    word = new["word"]
-    prior = word.map(totals).fillna(0).astype("int64").to_numpy()
-    count = prior + new.groupby("word", sort=False).cumcount().to_numpy() + 1
-    last = pd.Series(count, index=word).groupby(level=0).max()
-    totals.update(zip(last.index, last.to_numpy().tolist()))
-    state.update((list(totals.keys()), [int(v) for v in totals.values()]))
-    yield pd.DataFrame(
-        {"seq": new["seq"].to_numpy(), "token_no": new["token_no"].to_numpy(), "word": word.to_numpy(), "count": count}
-    )
+class _RunningTotals(StatefulProcessor):
+    """Numbers every occurrence of a word; the state has one entry per word."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getMapState("totals", "word STRING", "total BIGINT")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        # All rows of a bucket's micro-batch must be there before they can be numbered in order.
+        new = pd.concat(list(rows), ignore_index=True).sort_values(["seq", "token_no"], ignore_index=True)
+        counts = new.groupby("word").size()
+        before = {word: (self.totals.getValue((word,)) or (0,))[0] for word in counts.index}
+        for word, n in counts.items():
+            self.totals.updateValue((word,), (before[word] + int(n),))
+        new["count"] = new["word"].map(before) + new.groupby("word").cumcount() + 1
+        yield new[["seq", "token_no", "word", "count"]]
+
+    def close(self) -> None:
+        pass
 
 
 def running_word_count_stream(messages: DataFrame, text: str = "line", buckets: int = STATE_BUCKETS) -> DataFrame:
     """seq, token_no, word, count (occurrences of the word so far, this one
-    included); append mode.  The state holds each word's total, grouped into
-    ``buckets`` hash buckets of words."""
+    included); append mode.  Words are dealt to ``buckets`` groups, and each word has its own state."""
+    keep_state_on_disk(messages.sparkSession)
     toks = tokenize(messages, text, keep=("seq",)).select("seq", "token_no", "word", bucket_of("word", buckets=buckets))
-    return toks.groupBy(BUCKET).applyInPandasWithState(
-        _running, RUNNING_SCHEMA, "words ARRAY<STRING>, totals ARRAY<BIGINT>", "append", GroupStateTimeout.NoTimeout
-    )
+    return toks.groupBy(BUCKET).transformWithStateInPandas(_RunningTotals(), RUNNING_SCHEMA, "append", "none")
 
 
-def _first_seen(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    seen = set(state.get[0]) if state.exists else set()
-    order = np.lexsort((new["token_no"].to_numpy(), new["seq"].to_numpy()))
-    new = new.iloc[order]
-    first = new[~new["word"].isin(seen)].drop_duplicates("word", keep="first")
-    if len(first):
-        seen.update(first["word"].tolist())
-        state.update((sorted(seen),))
-        yield first[["word", "seq", "token_no", "sent_at", "host"]]
+class _FirstSeen(StatefulProcessor):
+    """Passes each word's first occurrence; the state has one entry per word."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("seen", "word STRING", "seq BIGINT")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        firsts = [part.sort_values(["seq", "token_no"]).drop_duplicates("word") for part in rows]
+        first = pd.concat(firsts).sort_values(["seq", "token_no"]).drop_duplicates("word")
+        new = first[[not self.seen.containsKey((word,)) for word in first["word"]]]
+        for word, seq in zip(new["word"], new["seq"].tolist(), strict=True):
+            self.seen.updateValue((word,), (seq,))
+        yield new[["word", "seq", "token_no", "sent_at", "host"]]
+
+    def close(self) -> None:
+        pass
 
 
 def new_word_stream(messages: DataFrame, text: str = "line", buckets: int = STATE_BUCKETS) -> DataFrame:
     """Each word once, at its first occurrence: word, seq, token_no, sent_at, host;
-    append mode.  The state holds the words seen, grouped into hash buckets."""
+    append mode.  Words are dealt to ``buckets`` groups, and each word seen has its own state."""
+    keep_state_on_disk(messages.sparkSession)
     toks = tokenize(messages, text, keep=("seq", "sent_at", "host")).select(
         "word", "seq", "token_no", "sent_at", "host", bucket_of("word", buckets=buckets)
     )
-    return toks.groupBy(BUCKET).applyInPandasWithState(
-        _first_seen, NEW_WORD_SCHEMA, "words ARRAY<STRING>", "append", GroupStateTimeout.NoTimeout
-    )
+    return toks.groupBy(BUCKET).transformWithStateInPandas(_FirstSeen(), NEW_WORD_SCHEMA, "append", "none")
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the final results
