@@ -13,6 +13,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A match never reaches over a space that a character other than white space follows.
 SAFE_CUT = re.compile(r" (?=\S)")
 OTHER_SPACE = re.compile(r" (?!\S)")
+#: A run of white space that is too long for the library's pattern search.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,7 +37,13 @@ class Encoder(dict):
         self.most = most
 
     def encode(self, text: str) -> bytes:
-        return np.asarray(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        ids, at = [], 0
+        for gap in LONG_GAP.finditer(text):
+            # The pattern matches a run whole, but leaves its last character to the text that follows.
+            end = gap.end() - (gap.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at : gap.start()]) + self.encoding._encode_single_piece(text[gap.start() : end])
+            at = end
+        return np.asarray(ids + self.encoding.encode_ordinary(text[at:]), "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.most:

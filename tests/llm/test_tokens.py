@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 import numpy as np
 import pytest
 import tiktoken
 
 import corpus_pipeline
-from roadlens.llm import bpe, packing
+from roadlens.llm import bpe, packing, tokens
 from roadlens.llm.queries import ranks
 from roadlens.llm.tokens import PATTERN, Encoder
 
@@ -94,3 +95,12 @@ def test_pipeline_decodes_what_it_encoded(spark, monkeypatch):
     texts = ["one two", "ÀÉ ß 漢字", "a  b\n"]
     rows = corpus_pipeline.encode(spark, documents(spark, texts), "").collect()
     assert {r["doc_id"]: r["decoded_sha256"] for r in rows} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts)}
+
+
+def test_long_gaps_are_encoded_as_by_the_library(vocabulary, library, monkeypatch):
+    encoder = Encoder(vocabulary)
+    for text in ("\n" * 2_000_000, "a" + " " * 2_000_000 + "b"):
+        assert library.decode(ids_of(encoder.encode_text(text))) == text
+    monkeypatch.setattr(tokens, "LONG_GAP", re.compile(tokens.LONG_GAP.pattern.replace("100000", "3")))
+    for text in ("a   b", "   ", "a    \n\n\n\tb  c", "\n\n\n\n", "x \xa0 \u3000y", "   a   ", "   \n"):
+        assert ids_of(encoder.encode(text)) == library.encode_ordinary(text)
