@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from fixtures import HAMLET
+from fixtures import SAMPLE_LINES
 
 from roadlens.operators import sketches, words
 
@@ -16,10 +16,10 @@ def lines_df(spark, texts):
     )
 
 
-def test_hamlet_counts(spark):
-    wc = {r.word: r["count"] for r in words.word_count(lines_df(spark, HAMLET)).collect()}
-    assert sum(wc.values()) == 34 and len(wc) == 26
-    assert (wc["to"], wc["the"], wc["be"], wc["of"], wc["or"]) == (4, 3, 2, 2, 2)
+def test_sample_counts(spark):
+    wc = {r.word: r["count"] for r in words.word_count(lines_df(spark, SAMPLE_LINES)).collect()}
+    assert sum(wc.values()) == 38 and len(wc) == 29
+    assert (wc["to"], wc["the"], wc["a"], wc["of"], wc["or"]) == (4, 3, 3, 2, 2)
 
 
 def test_token_rules(spark):
