@@ -126,7 +126,7 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     """Compare the full shingle sets of ``pairs`` (a, b, deep): linked if 100 * intersection >= percent * union.
 
     ``rest`` has short hashes of the shingles that b has and a lacks, where ``deep`` asks for them.
-    ``most`` is the largest set that b can be linked to if both have only shingles of a in common.
+    ``inside`` is the size of the intersection.
     """
     pairs = stored(pairs)
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
@@ -145,17 +145,17 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            linked, rest, most = [], [], []
+            linked, rest, inside = [], [], []
             for x, y, deep in zip(batch["s_a"], batch["s_b"], batch["deep"], strict=True):
                 x, y = np.frombuffer(x, "uint64"), np.frombuffer(y, "uint64")
                 more = y[~np.isin(y, x, assume_unique=True)]
                 common = len(y) - len(more)
                 linked.append(100 * common >= percent * (len(x) + len(more)))
-                most.append((100 + percent) * common // percent - len(y))
+                inside.append(common)
                 rest.append((more >> np.uint64(33)).astype("int32") if deep else [])
-            yield batch[["a", "b"]].assign(linked=linked, rest=rest, most=most)
+            yield batch[["a", "b"]].assign(linked=linked, rest=rest, inside=inside)
 
-    return stored(dealt.join(second, "b").join(first, ["a", "copy"]).mapInPandas(compare, "a long, b long, linked boolean, rest array<int>, most long"))
+    return stored(dealt.join(second, "b").join(first, ["a", "copy"]).mapInPandas(compare, "a long, b long, linked boolean, rest array<int>, inside long"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -203,27 +203,34 @@ def pairs_within(groups: DataFrame, percent: int) -> DataFrame:
 def crowded_pairs(crowded: DataFrame, stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs to compare in ``crowded`` nodes, after ``stars`` compared their members with the leaders.
 
-    Of the members like a leader, those meet that have a shingle in common which it lacks, or of which
-    one is small enough to do without.  Members that aren't linked to the leader also branch by two
+    Of the members like a leader, those meet that have enough shingles in common which it lacks: two of
+    them share no more of its shingles than either has.  Small sets may do without.  Members that aren't linked to the leader also branch by two
     tokens that the node selects, in two ways.
     """
     fields = ["rep", "n", "s1", "s2", "component"]
     members = crowded.select("node", *fields, F.col("leader.rep").alias("lead")).where("rep != lead")
-    found = stars.select(F.col("a").alias("lead"), F.col("b").alias("rep"), "linked", "rest", "most")
+    found = stars.select(F.col("a").alias("lead"), F.col("b").alias("rep"), "linked", "rest", "inside")
     near = stored(members.drop("node").distinct().join(found, ["lead", "rep"]))
-    xs, ys = ({c: F.col(f"{at}.{c}") for c in [*fields, "lead", "most"]} for at in ("x", "y"))
-    smaller = (xs["lead"] == ys["lead"]) & (ys["n"] <= xs["most"]) & (xs["component"] != ys["component"]) & alike(xs, ys, percent)
+    xs, ys = ({c: F.col(f"{at}.{c}") for c in [*fields, "lead", "linked", "inside"]} for at in ("x", "y"))
+    enough = lambda shared: (100 + percent) * shared >= percent * (xs["n"] + ys["n"])
+    smaller = (xs["lead"] == ys["lead"]) & enough(F.least(xs["inside"], ys["inside"])) & (xs["component"] != ys["component"]) & alike(xs, ys, percent)
     met = near.where("not linked").alias("x").join(near.alias("y"), smaller)
     without = met.select(F.least(xs["rep"], ys["rep"]).alias("a"), F.greatest(xs["rep"], ys["rep"]).alias("b"))
-    beyond = near.select(*fields, "linked", F.explode("rest").alias("shingle"), "lead")
-    beyond = beyond.withColumn("group", F.xxhash64("lead", "shingle")).withColumn("done", F.when(F.col("linked"), F.lit(0)).cast("long"))
+    beyond = stored(near.select(*fields, "lead", "linked", "inside", F.explode("rest").alias("shingle")))
+    other = (xs["lead"] == ys["lead"]) & (F.col("x.shingle") == F.col("y.shingle")) & (xs["rep"] < ys["rep"]) & (xs["component"] != ys["component"])
+    sharing = beyond.alias("x").join(beyond.alias("y"), other & ~(xs["linked"] & ys["linked"]) & alike(xs, ys, percent))
+    # The rows of a pair are the shingles that it shares beyond the leader's.
+    both = sharing.groupBy(xs["lead"].alias("lead"), xs["rep"].alias("a"), ys["rep"].alias("b")).agg(
+        (F.count(F.lit(1)) + F.min(F.least(xs["inside"], ys["inside"]))).alias("shared"), F.min(xs["n"] + ys["n"]).alias("sizes")
+    )
+    joined = both.where((100 + percent) * F.col("shared") >= percent * F.col("sizes")).select("a", "b")
 
-    known = members.join(found.drop("rest", "most"), ["lead", "rep"], "left").where("linked is null or not linked")
+    known = members.join(found.drop("rest", "inside"), ["lead", "rep"], "left").where("linked is null or not linked")
     pick = lambda i: F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
     ways = F.array(*[F.xxhash64("node", pick(i), F.get("tokens", pick(i)), pick(i + 1), F.get("tokens", pick(i + 1))) for i in (0, 2)])
     done = F.when(F.col("linked").isNotNull(), F.col("lead")).alias("done")
     apart = known.join(sets.select("rep", "tokens"), "rep").select(*fields, F.explode(ways).alias("group"), done)
-    return without.union(pairs_within(stored(beyond.select(*fields, "group", "done")), percent)).union(pairs_within(stored(apart), percent))
+    return without.union(joined).union(pairs_within(stored(apart), percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
