@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -210,6 +211,15 @@ def score_toxicity(docs: DataFrame, model: ToxicWords, threshold: float = 0.3) -
 
 
 def drop_toxic(docs: DataFrame, model: ToxicWords, threshold: float = 0.3) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more; columns unchanged, null doc_ids stay."""
-    toxic = score_toxicity(docs, model, threshold).where("predicted = 1").select(F.col("doc_id").alias("toxic_doc"))
-    return docs.join(toxic, docs["doc_id"] == toxic["toxic_doc"], "left_anti")
+    """``docs`` without the rows whose text scores ``threshold`` or more; columns unchanged.
+
+    Null texts are scored as empty ones, and every row by its own text, so neither null nor
+    repeated doc_ids matter.  Rows are filtered in the pass that scores them, without a shuffle.
+    """
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            yield batch.filter(pa.array([model.score(t.as_py() or "") < threshold for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
