@@ -41,6 +41,12 @@ def text_of(docs: DataFrame) -> Column:
     return F.coalesce(docs["text"], F.lit(""))
 
 
+def counted_anew(docs: DataFrame) -> DataFrame:
+    """``docs`` with n_chars, if there, set to the length of the text (null: 0)."""
+    length = F.coalesce(F.length(docs["text"]), F.lit(0)).cast("long").alias("n_chars")
+    return docs.select(*[length if c == "n_chars" else docs[c] for c in docs.columns])
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, chars: int) -> list:
     """About ``per_label`` documents of each label (0 and 1), as rows of label and text, for training in the session.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import WHITE_SPACE, WORD, broadcast_if_small, keep, text_of
+from roadlens.llm.common import WHITE_SPACE, WORD, broadcast_if_small, counted_anew, keep, text_of
 
 #: Weights by the sources' code point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -21,6 +21,8 @@ WEIGHTS = (5, 2, 1)
 MULTIPLIERS = (1_073_741_789, 805_306_457, 402_653_189)
 ROWS_PER_BUCKET = 5_000
 SLOTS_PER_CHUNK = 20_000
+#: About how many words of the mix an output shard holds.
+SHARD_WORDS = 4_000_000
 
 
 def targets(sources: DataFrame, share: float = 1.5, most: float = 2.0, weights=WEIGHTS) -> DataFrame:
@@ -57,7 +59,7 @@ def permuted(slot: Column, blocks: Column, shift: Column) -> Column:
     return ((slot % blocks) * (factor % blocks) + shift % blocks) % blocks
 
 
-def plan_mix(docs: DataFrame, share: float, most: float, weights, block_words: int, shards: int, seed: int):
+def plan_mix(docs: DataFrame, share: float, most: float, weights, block_words: int, shard_words: int, seed: int):
     """Documents with their place in the source's stream, and the slots of the mix."""
     sized = keep(docs.select("doc_id", "source", F.regexp_count(text_of(docs), F.lit(WORD)).cast("long").alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("source_rows"))
@@ -67,6 +69,7 @@ def plan_mix(docs: DataFrame, share: float, most: float, weights, block_words: i
         sources.withColumn("blocks", n_blocks)
         .withColumn("block_len", F.greatest(F.ceil(F.col("source_size") / F.col("blocks")), F.lit(1)))
         .withColumn("slots", F.ceil(F.col("target") / F.col("block_len")))
+        .withColumn("shards", F.greatest(F.ceil(F.sum("target").over(Window.partitionBy()) / shard_words), F.lit(1)))
     )
     small = broadcast_if_small(sources.withColumnRenamed("source", "source_name"))
     # A source's rows are ordered by hash: buckets of the hash's range, then the order within each.
@@ -77,14 +80,14 @@ def plan_mix(docs: DataFrame, share: float, most: float, weights, block_words: i
     placed = placed.withColumn("row", F.row_number().over(within)).withColumn(
         "start", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     )
-    placed = keep(placed.drop("source_name", "source_rows", "slots"))
+    placed = keep(placed.drop("source_name", "source_rows", "slots", "shards"))
     lengths = placed.groupBy("sid", "bucket").agg(F.sum("size").alias("words"))
     ahead = Window.partitionBy("sid").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = keep(lengths.select("sid", "bucket", F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("offset")))
     placed = placed.join(broadcast_if_small(offsets), ["sid", "bucket"]).withColumn("start", F.col("start") + F.col("offset"))
     # Slots are made in chunks, so that a large source's slots come from many tasks.
     chunks = sources.where("slots > 0").select(
-        "sid", "blocks", "block_len", "slots", "target",
+        "sid", "blocks", "block_len", "slots", "target", "shards",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SLOTS_PER_CHUNK))).alias("chunk"),
     ).repartition("sid", "chunk")
     last = F.least(F.col("slots"), (F.col("chunk") + 1) * SLOTS_PER_CHUNK) - 1
@@ -92,7 +95,7 @@ def plan_mix(docs: DataFrame, share: float, most: float, weights, block_words: i
         "sid",
         permuted(F.col("slot"), F.col("blocks"), F.pmod(F.xxhash64(F.lit(seed), "sid"), F.lit(1 << 30))).alias("block"),
         F.floor(F.col("slot") / F.col("blocks")).alias("turn"),
-        F.pmod(F.xxhash64(F.lit(seed + 1), "sid", "slot"), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64(F.lit(seed + 1), "sid", "slot"), F.col("shards")).alias("shard"),
         # The last slot takes only what the target still lacks.
         F.least(F.col("block_len").cast("double"), F.col("target") - F.col("slot") * F.col("block_len")).cast("long").alias("use"),
     )
@@ -119,7 +122,7 @@ def pieces(placed: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def mix_counts(
-    docs: DataFrame, share: float = 1.5, most: float = 2.0, weights=WEIGHTS, block_words: int = 128, shards: int = 64, seed: int = 7
+    docs: DataFrame, share: float = 1.5, most: float = 2.0, weights=WEIGHTS, block_words: int = 128, seed: int = 7
 ) -> DataFrame:
     """How many words the mix takes from each document of ``docs`` (doc_id, text, source).
 
@@ -127,7 +130,7 @@ def mix_counts(
     texts have no words, a null source is a source of its own, and other columns are
     ignored.  No text is taken more than ``most`` times, rounded up.
     """
-    placed, slots = plan_mix(docs, share, most, weights, block_words, shards, seed)
+    placed, slots = plan_mix(docs, share, most, weights, block_words, SHARD_WORDS, seed)
     return (
         pieces(placed, slots)
         .groupBy("sid", "bucket", "row", "doc_id", "size", "source_size", "target")
@@ -137,16 +140,25 @@ def mix_counts(
 
 
 def mix_documents(
-    docs: DataFrame, share: float = 1.5, most: float = 2.0, weights=WEIGHTS, block_words: int = 2048, shards: int = 64, seed: int = 7
+    docs: DataFrame,
+    share: float = 1.5,
+    most: float = 2.0,
+    weights=WEIGHTS,
+    block_words: int = 2048,
+    shard_words: int = SHARD_WORDS,
+    seed: int = 7,
+    shard_column: str | None = None,
 ) -> DataFrame:
     """The mixed documents themselves, with the columns of ``docs`` and n_chars, if there, counted anew.
 
     A row holds what one turn through its source takes of a document, in the
     document's order: the whole text, or the words inside the blocks that were drawn.
     A document can therefore appear once per turn.  Texts without words are in no
-    block and are left out.  The rows are laid out by shard.  doc_id must be unique.
+    block and are left out.  The rows are laid out by output shard, each of about
+    ``shard_words`` words and in random order; ``shard_column`` names a column for
+    the shard's number, if wanted.  doc_id must be unique.
     """
-    placed, slots = plan_mix(docs, share, most, weights, block_words, shards, seed)
+    placed, slots = plan_mix(docs, share, most, weights, block_words, shard_words, seed)
     taken = (
         pieces(placed, slots)
         .where("words > 0")
@@ -155,7 +167,9 @@ def mix_documents(
     )
     parts = F.regexp_extract_all(docs["text"], F.lit(f"{WORD}{WHITE_SPACE}*"), F.lit(0))
     cut = F.array_join(F.flatten(F.transform(taken["parts"], lambda p: F.slice(parts, (p["first"] + 1).cast("int"), p["words"].cast("int")))), "")
-    text = F.when(taken["words"] == taken["size"], docs["text"]).otherwise(cut)
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("taken_doc"))).withColumn("mixed_text", text)
-    made = {"text": F.col("mixed_text"), "n_chars": F.length("mixed_text").cast("long")}
-    return joined.select(*[made[c].alias(c) if c in made else docs[c] for c in docs.columns])
+    text = F.when(taken["words"] == taken["size"], docs["text"]).otherwise(cut).alias("text")
+    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_doc"]))
+    place = F.xxhash64(F.lit(seed), taken["taken_doc"], taken["turn"])
+    dealt = joined.repartition(taken["shard"]).sortWithinPartitions(taken["shard"], place)
+    shard = [taken["shard"].alias(shard_column)] if shard_column else []
+    return counted_anew(dealt.select(*[text if c == "text" else docs[c] for c in docs.columns], *shard))
