@@ -12,12 +12,13 @@ from __future__ import annotations
 import json
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
-from hashlib import blake2b
+from collections.abc import Callable, Iterator
+from hashlib import blake2b, sha256
 from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,33 +29,34 @@ from roadlens.llm.tokens import Encoder, pieces
 BLOCK_CHARS = 4_000_000
 
 
-def blocks(batches: Iterator[pd.DataFrame]):
+def blocks(batches: Iterator[pa.RecordBatch]):
     """Group a task's rows into blocks: name, doc_ids, word places of each text, and the words.
 
     The name holds a digest of the texts, so the two readings of a block can't be mixed up.
+    Texts are taken out of a batch one at a time, so a task holds words and places only.
     """
-    rows: list[tuple] = []
-    chars, number, partition = 0, count(), TaskContext.get().partitionId()
+    partition, number = TaskContext.get().partitionId(), count()
+
+    def empty():
+        return defaultdict(count().__next__), blake2b(digest_size=8), [], []
 
     def made():
-        seen: dict = defaultdict(count().__next__)
-        digest = blake2b(digest_size=8)
-        places = []
-        for _, text in rows:
-            digest.update(text.encode() + b"\xff")
-            first, *rest = pieces(text)
-            places.append(np.fromiter([seen[(first,)], *map(seen.__getitem__, rest)], "<i4"))
         words = [w[0] if isinstance(w, tuple) else " " + w for w in seen]
-        return f"{partition}-{next(number)}-{digest.hexdigest()}", [r[0] for r in rows], places, words
+        return f"{partition}-{next(number)}-{digest.hexdigest()}", ids, places, words
 
+    (seen, digest, ids, places), chars = empty(), 0
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
-            rows.append((None if pd.isna(doc_id) else int(doc_id), text))
+        for doc_id, value in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+            text = value.as_py()
+            digest.update(text.encode() + b"\xff")
+            first, *rest = pieces(text)
+            ids.append(doc_id.as_py())
+            places.append(np.fromiter([seen[(first,)], *map(seen.__getitem__, rest)], "<i4"))
             chars += len(text)
             if chars >= BLOCK_CHARS:
                 yield made()
-                rows, chars = [], 0
-    if rows:
+                (seen, digest, ids, places), chars = empty(), 0
+    if ids:
         yield made()
 
 
@@ -71,9 +73,25 @@ def buckets_of(words: list[str], buckets: int) -> np.ndarray:
     return np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), "int64", len(words))
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def decoder(table: list[bytes]) -> Callable[[bytes], bytes]:
+    """The function that turns a text's ids back into its bytes, by the table of token bytes."""
+    return lambda ids: b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def token_table(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of every token by id."""
+    table = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, i in ranks.items():
+        table[i] = token
+    return table
+
+
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], round_trip: bool = False) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit integers) of every row of ``docs`` (doc_id, text).
 
+    With ``round_trip``, the ids are decoded again where they are put together, and
+    decoded_sha256 has the SHA-256 of the decoded bytes.
+
     Null texts are empty and have no ids; repeated rows give repeated results; other
     columns are ignored.  ``docs`` is read twice and must give the same rows in the same
     order each time, as a stored table does; a difference raises an error.
@@ -81,20 +99,28 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs).alias("text"))
     vocabulary = spark.sparkContext.broadcast(ranks)
+    tokens = spark.sparkContext.broadcast(token_table(ranks)) if round_trip else None
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def word_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, _, _, words in blocks(batches):
             lists = defaultdict(list)
             for bucket, word in zip(buckets_of(words, buckets).tolist(), words, strict=True):
                 lists[bucket].append(word)
             made = [zlib.compress(json.dumps(part, ensure_ascii=False).encode(), 1) for part in lists.values()]
-            yield pd.DataFrame({"block": name, "bucket": list(lists), "words": made})
+            columns = [pa.array([name] * len(made), pa.string()), pa.array(list(lists), pa.int32()), pa.array(made, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "bucket", "words"])
 
-    def positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, ids, places, words in blocks(batches):
-            row = [name, ids, [len(p) for p in places], packed(np.concatenate(places)), packed(buckets_of(words, buckets))]
-            yield pd.DataFrame([row], columns=["block", "doc_ids", "lengths", "places", "buckets"])
+            columns = [
+                pa.array([name], pa.string()),
+                pa.array([ids], pa.list_(pa.int64())),
+                pa.array([[len(p) for p in places]], pa.list_(pa.int32())),
+                pa.array([packed(np.concatenate(places))], pa.binary()),
+                pa.array([packed(buckets_of(words, buckets))], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "doc_ids", "lengths", "places", "buckets"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, last = Encoder(vocabulary.value), None
@@ -124,31 +150,36 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             raise ValueError("the documents changed between two readings; store them as a table first")
         places, ends = unpacked(row["places"]), np.cumsum(row["lengths"])
         ids = [b"".join(map(by_place.__getitem__, places[e - n : e].tolist())) for e, n in zip(ends, row["lengths"], strict=True)]
-        return pd.DataFrame({"doc_id": pd.Series(list(row["doc_ids"]), dtype="Int64"), "ids": ids})
+        made = pd.DataFrame({"doc_id": pd.Series([None if pd.isna(i) else int(i) for i in row["doc_ids"]], dtype="Int64"), "ids": ids})
+        if tokens is None:
+            return made
+        decode = decoder(tokens.value)
+        return made.assign(decoded_sha256=[sha256(decode(i)).hexdigest() for i in ids])
 
-    words = texts.mapInPandas(word_lists, "block string, bucket int, words binary")
+    words = texts.mapInArrow(word_lists, "block string, bucket int, words binary")
     encoded = words.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(encode, "block string, bucket int, sizes binary, ids binary")
-    asked = texts.mapInPandas(positions, "block string, doc_ids array<long>, lengths array<int>, places binary, buckets binary")
-    return asked.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(assemble, "doc_id long, ids binary")
+    asked = texts.mapInArrow(positions, "block string, doc_ids array<long>, lengths array<int>, places binary, buckets binary")
+    return asked.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(
+        assemble, "doc_id long, ids binary" + (", decoded_sha256 string" if round_trip else "")
+    )
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded`` (the texts' bytes) to ``encoded`` (doc_id, ids) from the table of token bytes."""
-    table = encoded.sparkSession.sparkContext.broadcast({i: token for token, i in ranks.items()})
+    table = encoded.sparkSession.sparkContext.broadcast(token_table(ranks))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        token = table.value.__getitem__
         for batch in batches:
-            yield batch.assign(decoded=[b"".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"]])
+            yield batch.assign(decoded=list(map(decoder(table.value), batch["ids"])))
 
     return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, ids binary, decoded binary")
 
 
-def digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """doc_id, n_tokens and the SHA-256 of the ids and of the decoded bytes."""
-    return decode_documents(encoded, ranks).select(
+def digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """doc_id, n_tokens and the SHA-256 of the ids and of the bytes decoded from them, for every row of ``docs``."""
+    return encode_documents(docs, ranks, round_trip=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )

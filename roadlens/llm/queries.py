@@ -72,8 +72,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the bytes decoded from them."""
-    vocabulary = ranks()
-    return bpe.digests(bpe.encode_documents(table(spark, folder, "documents"), vocabulary), vocabulary)
+    return bpe.digests(table(spark, folder, "documents"), ranks())
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
