@@ -7,7 +7,6 @@ stage before it kept; results are stored as Parquet between stages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadlens.llm import bpe, lines, mixing, near, queries, toxicity
 from roadlens.llm.common import table
@@ -37,9 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every mixed document, with the SHA-256 of the text decoded from them."""
-    vocabulary = queries.ranks()
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.encode_documents(docs, queries.ranks(), round_trip=True)
 
 
 STAGES = [
