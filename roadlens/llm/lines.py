@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.common import WHITE_SPACE, broadcast_if_small, keep, store, text_of
+from roadlens.llm.common import WHITE_SPACE, broadcast_if_small, counted_anew, keep, store, text_of
 
 VARIABLE = "<*>"
 LEADING = 2
@@ -35,59 +35,62 @@ def tokens_of(line: Column) -> Column:
 
 def masked(text: Column) -> Column:
     """``text`` with a variable field in place of each token with a digit."""
-    return F.regexp_replace(text, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", VARIABLE)
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", VARIABLE)).otherwise(text)
+
+
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once: an array of one element binds it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def line_keys(literal: Column, line: Column, min_tokens: int) -> Column:
     """Hashes of a line's templates, and of its single runs if it is long; ``line`` is the masked ``literal``."""
 
-    def keys(t: Column) -> Column:
+    fixed = lambda part: F.size(F.array_remove(part, VARIABLE))
+    measured = lambda t: F.struct(t.alias("t"), fixed(t).alias("fixed"), F.xxhash64(F.size(t), F.slice(t, 1, LEADING)).alias("head"))
+
+    def keys(of: Column) -> Column:
+        t, all_fixed, head = of["t"], of["fixed"], of["head"]
         n = F.size(t)
-        fixed = lambda part: F.size(F.array_remove(part, VARIABLE))
-        head = F.xxhash64(n, F.slice(t, 1, LEADING))
         width = F.ceil((n - LEADING) / RUNS).cast("int")
-        run = lambda i: F.slice(t, i * width + LEADING + 1, width)
-        runs = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda i: F.struct(F.xxhash64(run(i)).alias("h"), fixed(run(i)).alias("fixed"), F.size(run(i)).alias("n")))
+        cut = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda i: F.slice(t, i * width + LEADING + 1, width))
+        runs = F.transform(cut, lambda run: F.struct(F.xxhash64(run).alias("h"), fixed(run).alias("fixed"), F.size(run).alias("n")))
 
-        def combined(r: Column, all_fixed: Column) -> Column:
+        def combined(r: Column) -> Column:
             # Without enough fixed tokens outside the open run, that run stays closed.
             whole = F.xxhash64(head, *[r[i]["h"] for i in range(RUNS)])
             enough = lambda o: 2 * (all_fixed - r[o]["fixed"]) >= n - r[o]["n"]
             return F.array(*[F.when(enough(o), F.xxhash64(head, F.lit(o), *[r[i]["h"] for i in range(RUNS) if i != o])).otherwise(whole) for o in range(RUNS)])
 
-        opened = F.flatten(F.transform(F.array(runs), lambda r: combined(r, fixed(t))))
+        opened = bound(runs, combined)
         same_text = F.array(F.xxhash64(F.lit("text"), F.regexp_replace(literal, f"{WHITE_SPACE}+$", "")))
         none = F.array().cast("array<bigint>")
-        numbers = 2 * fixed(t) < n
+        numbers = 2 * all_fixed < n
         templates = F.when(n == 0, none).when((n < min_tokens) | numbers, same_text).when(n >= OPEN_FROM, opened).otherwise(F.array(F.xxhash64(t)))
         parts = F.floor(n / ONE_IN).cast("int") + 1
         part = F.ceil((n - LEADING) / parts).cast("int")
         single = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.xxhash64(head, i, F.slice(t, i * part + LEADING + 1, part)))
         return F.struct(templates.alias("templates"), F.when((n >= 2 * ONE_IN) & (n >= min_tokens) & ~numbers, single).otherwise(none).alias("runs"))
 
-    # Binding the tokens through an array of one element computes them once per line.
-    return F.transform(F.array(tokens_of(line)), keys)[0]
+    return bound(bound(tokens_of(line), measured), keys)
 
 
 def line_table(docs: DataFrame, min_tokens: int) -> DataFrame:
     """One row per line: doc_id, text_hash, line_no (from 0), templates and runs."""
     text = text_of(docs)
-    both = F.arrays_zip(F.split(text, "\n").alias("literal"), F.split(masked(text), "\n").alias("line"))
-    lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(both).alias("line_no", "both"))
-    keys = line_keys(F.col("both.literal"), F.col("both.line"), min_tokens)
+    lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    keys = line_keys(F.col("line"), masked(F.col("line")), min_tokens)
     return lines.select("doc_id", "text_hash", "line_no", keys.alias("keys")).select("doc_id", "text_hash", "line_no", "keys.*")
 
 
 def later_lines(lines: DataFrame, keys: str) -> DataFrame:
     """Lines that share one of their ``keys`` with another text's line: doc_id, line_no, and the key's first line as first_doc and first_line."""
     found = lines.select("doc_id", "text_hash", "line_no", F.explode(keys).alias("key"))
-    recurring = (
-        found.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "line_no", "text_hash")).alias("first"), F.min("text_hash").alias("least"), F.max("text_hash").alias("most"))
-        .where("least != most")
-        .select("key", "first")
-    )
-    later = found.join(recurring, "key").where(F.col("text_hash") != F.col("first.text_hash"))
+    # Most keys occur in one text only, so they are told apart by as little as possible.
+    recurring = found.groupBy("key").agg(F.min("text_hash").alias("least"), F.max("text_hash").alias("most")).where("least != most")
+    shared = store(found.join(recurring.select("key"), "key"), "recurring-lines")
+    first = shared.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "text_hash")).alias("first"))
+    later = shared.join(first, "key").where(F.col("text_hash") != F.col("first.text_hash"))
     return later.select("doc_id", "line_no", F.col("first.doc_id").alias("first_doc"), F.col("first.line_no").alias("first_line"))
 
 
@@ -96,8 +99,9 @@ def mostly_equal(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     first = pairs.select(F.col("first_doc").alias("id"), F.col("first_line").alias("no"))
     wanted = pairs.select(F.col("doc_id").alias("id"), F.col("line_no").alias("no")).union(first).groupBy("id").agg(F.collect_set("no").alias("nos"))
     texts = docs.select("doc_id", "text").join(broadcast_if_small(keep(wanted)), F.col("doc_id") == F.col("id"))
-    numbered = texts.select("id", F.explode("nos").alias("no"), F.split(masked(F.col("text")), "\n").alias("lines"))
-    tokens = store(numbered.select("id", "no", tokens_of(F.col("lines")[F.col("no")]).alias("tokens")), "line-tokens")
+    picked = bound(F.split("text", "\n"), lambda lines: F.transform("nos", lambda no: F.struct(no.alias("no"), lines[no].alias("line"))))
+    numbered = texts.select("id", F.inline(picked))
+    tokens = store(numbered.select("id", "no", tokens_of(masked(F.col("line"))).alias("tokens")), "line-tokens")
     a = tokens.select(F.col("id").alias("doc_id"), F.col("no").alias("line_no"), F.col("tokens").alias("a"))
     b = tokens.select(F.col("id").alias("first_doc"), F.col("no").alias("first_line"), F.col("tokens").alias("b"))
     differ = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x != y), lambda x: x))
@@ -121,11 +125,10 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 4) -> DataFrame:
     pairs = keep(later_lines(found, "runs").distinct().join(same, ["doc_id", "line_no"], "left_anti"))
     cut = same.union(mostly_equal(pairs, known))
     dropped = cut.groupBy(F.col("doc_id").alias("cut_doc")).agg(F.collect_set("line_no").alias("cut_lines"))
-    joined = docs.join(dropped, docs["doc_id"] == F.col("cut_doc"), "left")
-    numbered = F.arrays_zip(F.split(docs["text"], "\n").alias("line"), F.sequence(F.lit(0), F.size(F.split(docs["text"], "\n")) - 1).alias("no"))
-    left = F.filter(numbered, lambda x: ~F.array_contains("cut_lines", x["no"]))
-    text = F.when(F.col("cut_lines").isNull(), docs["text"]).otherwise(F.array_join(F.transform(left, lambda x: x["line"]), "\n"))
-    joined = joined.withColumn("cleaned_text", text)
-    made = {"text": F.col("cleaned_text"), "n_chars": F.coalesce(F.length("cleaned_text"), F.lit(0)).cast("long")}
-    dropped_lines = F.coalesce(F.array_size("cut_lines"), F.lit(0)).alias("dropped_lines")
-    return joined.select(*[made[c].alias(c) if c in made else docs[c] for c in docs.columns if c != "dropped_lines"], dropped_lines)
+    joined = docs.join(dropped, docs["doc_id"] == dropped["cut_doc"], "left")
+    numbers = dropped["cut_lines"]
+    left = bound(F.split(docs["text"], "\n"), lambda lines: F.filter(lines, lambda _, no: ~F.array_contains(numbers, no)))
+    text = F.when(numbers.isNull(), docs["text"]).otherwise(F.array_join(left, "\n")).alias("text")
+    dropped_lines = F.coalesce(F.array_size(numbers), F.lit(0)).alias("dropped_lines")
+    cleaned = joined.select(*[text if c == "text" else docs[c] for c in docs.columns if c != "dropped_lines"], dropped_lines)
+    return counted_anew(cleaned)
