@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.operators import audit, flow, ingest, jams, sections, sketches, slowdowns, speed, stops, words
-from roadlens.plans import traffic, wordcount
+from roadlens.operators import audit, drives, flow, ingest, jams, sections, sketches, slowdowns, speed, stops, words
+from roadlens.plans import deliveries, tolls, traffic, wordcount
 from roadlens.session import fresh_dir
 from roadlens.sources import tables as tb
 
@@ -86,6 +86,16 @@ def segment_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     return sections.segment_travel_times(tb.position_reports(spark, folder))
 
 
+def travel_times_between_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return drives.travel_times_between_segments(tb.position_reports(spark, folder))
+
+
+def toll_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_dir(spark, "tolls")
+    tolls.toll_job(tb.position_reports(spark, folder), out)
+    return tolls.read_accounts(spark, out)
+
+
 def segment_minute_stats(spark: SparkSession, folder: str) -> DataFrame:
     return flow.segment_minute_stats(tb.position_reports(spark, folder))
 
@@ -169,6 +179,12 @@ def ingest_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.landed_reports(spark, out)
 
 
+def land_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_dir(spark, "report-files")
+    deliveries.land_report_files(tb.report_lines(spark, folder), out)
+    return deliveries.read_deliveries(spark, out)
+
+
 def traffic_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "traffic-job")
     traffic.traffic_job(tb.report_lines(spark, folder), out, on_bad="quarantine")
@@ -204,6 +220,10 @@ def top_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.top_words(tb.text_lines(spark, folder))
 
 
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return words.top_phrases(tb.text_lines(spark, folder))
+
+
 def word_count_per_doc(spark: SparkSession, folder: str) -> DataFrame:
     return words.word_count_per_doc(tb.text_lines(spark, folder))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import tokens
+from roadlens.session import shared_dir
 
 # Running totals of one word are produced in chunks of this many rows, spread over tasks.
 RUNNING_CHUNK = 100_000
@@ -19,6 +20,7 @@ RUNNING_CHUNK = 100_000
 # one task ranks for a single word.
 BLOCK_LINES = 50_000
 TOP_WORDS = 100
+TOP_PHRASES = 100
 KEYWORDS = 10
 
 
@@ -99,6 +101,28 @@ def top_words(lines: DataFrame, text: str = "line", k: int = TOP_WORDS) -> DataF
     )
 
 
+def top_phrases(lines: DataFrame, text: str = "line", k: int = TOP_PHRASES) -> DataFrame:
+    """The ``k`` pairs of neighbouring words that stand together most beyond chance: rank, word1, word2, count, score.
+
+    With N pairs in all, of which a start with word1 and b end with word2, the score is
+    count * ln(count * N / (a * b)), rounded to six decimals.  Ties are ranked by the words.
+    Pairs are counted once and stored in the shared folder, as three sums are taken from the counts.
+    """
+    shared_dir(lines.sparkSession)
+    pair = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.struct(a.alias("word1"), b.alias("word2")))
+    pairs = lines.select(tokens(text).alias("words")).where(F.size("words") > 1).select(F.inline(pair)).where("word2 is not null")
+    counts = pairs.groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    starts = counts.groupBy("word1").agg(F.sum("count").cast("double").alias("a"))
+    ends = counts.groupBy("word2").agg(F.sum("count").cast("double").alias("b"))
+    beyond = F.col("count") * F.log(F.col("count") * F.lit(float(total)) / (F.col("a") * F.col("b")))
+    scored = counts.join(starts, "word1").join(ends, "word2").select("word1", "word2", "count", F.round(beyond, 6).alias("score"))
+    ranking = [F.col("score").desc(), F.col("word1").asc(), F.col("word2").asc()]
+    top = scored.orderBy(*ranking).limit(k)
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*ranking)).cast("int").alias("rank")
+    return top.select(rank, "word1", "word2", "count", "score")
+
+
 def word_count_per_doc(lines: DataFrame, text: str = "line", doc: str = "doc") -> DataFrame:
     """Occurrences of every word in every document: doc, word, count."""
     return words(lines, text, keep=(doc,)).groupBy(doc, "word").agg(F.count(F.lit(1)).alias("count"))
@@ -199,6 +223,19 @@ FROM ({WORD_COUNT_SQL})
 ORDER BY count DESC, word LIMIT 100
 """
 
+TOP_PHRASES_SQL = f"""
+WITH t AS (SELECT {_TOKENS} AS t FROM text_lines),
+p AS (SELECT unnest(list_zip(t[:-2], t[2:])) AS p FROM t WHERE len(t) > 1),
+c AS (SELECT p[1] AS word1, p[2] AS word2, count(*) AS count FROM p GROUP BY ALL),
+s AS (
+  SELECT *, round(count * ln(count * (SELECT CAST(sum(count) AS DOUBLE) FROM c)
+    / (CAST(sum(count) OVER (PARTITION BY word1) AS DOUBLE) * sum(count) OVER (PARTITION BY word2))), 6) AS score
+  FROM c
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, word1, word2) AS INTEGER) AS rank, word1, word2, count, score
+FROM s ORDER BY score DESC, word1, word2 LIMIT 100
+"""
+
 WORD_COUNT_PER_DOC_SQL = f"""
 SELECT doc, word, count(*) AS count
 FROM (SELECT doc, unnest({_TOKENS}) AS word FROM text_lines)
