@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.operators import audit, drives, flow, ingest, jams, sections, sketches, slowdowns, speed, stops, words
+from roadlens.operators import adjusted, audit, drives, flow, ingest, jams, sections, sketches, slowdowns, speed, stops, words
 from roadlens.plans import deliveries, tolls, traffic, wordcount
 from roadlens.session import fresh_dir
 from roadlens.sources import tables as tb
@@ -90,6 +90,10 @@ def travel_times_between_segments(spark: SparkSession, folder: str) -> DataFrame
     return drives.travel_times_between_segments(tb.position_reports(spark, folder))
 
 
+def segment_speeds_adjusted(spark: SparkSession, folder: str) -> DataFrame:
+    return adjusted.segment_speeds_adjusted(tb.position_reports(spark, folder))
+
+
 def toll_accounts(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "tolls")
     tolls.toll_job(tb.position_reports(spark, folder), out)
