@@ -30,6 +30,21 @@ def test_search_matches_brute_force(spark, monkeypatch):
     assert search.top_inner_products(vectors.limit(0), F.col("vec_id") % 5 == 0).count() == 0
 
 
+def test_search_streams_blocks_past_queries_and_breaks_ties_by_id(spark, monkeypatch, capsys):
+    """Many equal vectors in several blocks; no join collects the blocks that a query block meets."""
+    monkeypatch.setattr(search, "VECTORS_PER_BLOCK", 64)
+    monkeypatch.setattr(search, "CELLS", 2)
+    vectors = spark.range(600).selectExpr("id as vec_id", "array(1D, double(int(id % 3 = 0)), 0.5D) as embedding")
+    found = search.top_inner_products(vectors, F.col("vec_id") % 100 == 0, k=5)
+    expected = set()
+    for q in range(0, 600, 100):
+        best = [i for i in range(600) if i != q and (q % 3 or i % 3 == 0)][:5]
+        expected |= {(q, rank, i, 64 * 64 + 32 * 32 + (0 if q % 3 else 64 * 64)) for rank, i in enumerate(best, 1)}
+    assert {tuple(r) for r in found.collect()} == expected
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def expected_targets(sizes):
     """Share by weight, capping sources and sharing the excess anew until none is above its cap."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
