@@ -7,7 +7,7 @@ carries a greater time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.operators import sequence as sq
@@ -27,9 +27,20 @@ def duplicate_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def first_copies(reports: DataFrame, *place: str) -> DataFrame:
+    """One row per seq; copies are identical, so any one is kept.
+
+    Rows are dealt by ``place``, columns that copies share, or else by seq, and sorted.  Nearly every seq is
+    new, so a hash table of them would hold whole input files before anything is shuffled.
+    """
+    keys = list(place) or ["seq"]
+    first = F.lag(F.lit(1)).over(Window.partitionBy(*keys, *(["seq"] if place else [])).orderBy("seq")).isNull()
+    return reports.repartition(*keys).withColumn("_first", first).where("_first").drop("_first")
+
+
 def dedup_reports(reports: DataFrame) -> DataFrame:
     """One row per seq; copies are identical, so any one is kept.  Nulls are kept."""
-    return reports.dropDuplicates(["seq"]).select(*ALL_COLUMNS)
+    return first_copies(reports).select(*ALL_COLUMNS)
 
 
 def _with_lateness(reports: DataFrame, **layout_options) -> DataFrame:

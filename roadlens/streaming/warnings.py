@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.operators.audit import first_copies
 from roadlens.operators.speed import usable
 from roadlens.operators.stops import STOP_REPORTS
 from roadlens.sources.keyed_table import KeyedTable, append_batch
@@ -55,7 +56,7 @@ def warned(reports: DataFrame, stops: DataFrame, seconds: int = SECONDS_APART, s
     both = lambda c, width: F.explode(F.array_distinct(F.array(cell(c, width, -width), cell(c, width, width))))
     listed = stops.select(*[F.col(c).alias(f"stop_{c}") for c in ["vid", "until", *FIELDS]], both("time", seconds).alias("t"), F.col("seg"))
     listed = listed.select("*", both("seg", segments).alias("s")).drop("seg").withColumnsRenamed({"stop_xway": "xway", "stop_dir": "dir"})
-    placed = reports.dropDuplicates(["seq"]).withColumn("t", cell("time", seconds)).withColumn("s", cell("seg", segments))
+    placed = first_copies(reports).withColumn("t", cell("time", seconds)).withColumn("s", cell("seg", segments))
     distance = F.col("stop_pos").cast("bigint") - F.col("pos")
     return (
         placed.join(listed, ["xway", "dir", "t", "s"])

@@ -63,3 +63,8 @@ def test_shuffle_counts(spark, folder, name, shuffles):
     p = plan(getattr(catalog, name)(spark, folder))
     assert p.count("Exchange hashpartitioning") == shuffles
     assert "SortAggregate" not in p
+
+
+def test_copies_are_dropped_without_a_hash_table_of_every_seq(spark, folder):
+    p = plan(catalog.dedup_reports(spark, folder))
+    assert "Aggregate" not in p and p.count("Exchange hashpartitioning") == 1
