@@ -3,16 +3,19 @@
 Each report's speed is explained as a value of its vehicle plus a value of its segment, by
 least squares.  With the vehicles' values solved for, one equation per segment is left.
 Conjugate gradients solve these equations without writing them down: every step passes
-once over the number of reports per vehicle and segment.
+once over the number of reports per vehicle and segment.  These stay persisted, dealt by
+vehicle, so that a step shuffles no more than its sums per segment.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.operators.audit import first_copies
 from roadlens.operators.graph import connected_components
 from roadlens.operators.speed import usable
 from roadlens.session import fresh_dir
@@ -35,29 +38,33 @@ def segment_speeds_adjusted(reports: DataFrame, precision: float = PRECISION) ->
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    place = F.concat_ws(",", *PLACE).alias("place")
-    once = usable(reports).select("seq", "vid", "spd", F.struct(*PLACE).alias("at"), place).dropDuplicates(["seq"])
+    once = first_copies(usable(reports).select("seq", "vid", "spd", *PLACE), "vid", *PLACE)
+    counts = once.groupBy("vid", *PLACE).agg(F.count(F.lit(1)).alias("n"), F.sum("spd").alias("total"))
     # A vehicle has no more rows here than the road has segments.
     vehicle = Window.partitionBy("vid")
-    cells = stored(
-        once.groupBy("vid", "place", "at")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("spd").alias("total"))
+    cells = (
+        counts.repartition("vid")
+        .sortWithinPartitions("vid")
+        .select("vid", F.struct(*PLACE).alias("at"), F.concat_ws(",", *PLACE).alias("place"), "n", "total")
         .withColumn("vehicle_n", F.sum("n").over(vehicle))
         .withColumn("vehicle_total", F.sum("total").over(vehicle))
-        .withColumn("least_place", F.min("place").over(vehicle)),
-        "cells",
-    )
-    segments = cells.groupBy("place", "at").agg(F.sum("n").alias("reports"), F.sum("total").alias("total"))
-    # Vehicles seen in one segment only say nothing about differences between segments.
-    linking = cells.where("n < vehicle_n")
-    values = _solve(linking, stored, precision)
-    groups = connected_components(linking.select(F.col("place").alias("a"), F.col("least_place").alias("b")))
-    valued = stored(
-        segments.join(values, "place", "left")
-        .join(groups.withColumnRenamed("id", "place"), "place", "left")
-        .select("at", "reports", "total", F.coalesce("value", F.lit(0.0)).alias("value"), F.coalesce("component", "place").alias("component")),
-        "values",
+        .withColumn("least_place", F.min("place").over(vehicle))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        segments = cells.groupBy("place", "at").agg(F.sum("n").alias("reports"), F.sum("total").alias("total"))
+        # Vehicles seen in one segment only say nothing about differences between segments.
+        linking = cells.where("n < vehicle_n")
+        values = _solve(linking, stored, precision)
+        groups = connected_components(linking.select(F.col("place").alias("a"), F.col("least_place").alias("b")))
+        valued = stored(
+            segments.join(values, "place", "left")
+            .join(groups.withColumnRenamed("id", "place"), "place", "left")
+            .select("at", "reports", "total", F.coalesce("value", F.lit(0.0)).alias("value"), F.coalesce("component", "place").alias("component")),
+            "values",
+        )
+    finally:
+        cells.unpersist()
     shift = valued.groupBy("component").agg((F.sum(F.col("total") - F.col("reports") * F.col("value")) / F.sum("reports")).alias("shift"))
     return valued.join(shift, "component").select(
         "at.*", "reports", (F.col("total") / F.col("reports")).alias("avg_spd"), (F.col("value") + F.col("shift")).alias("adjusted_spd")

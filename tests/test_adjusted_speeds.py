@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from roadlens.operators import adjusted
 from roadlens.operators.adjusted import segment_speeds_adjusted
 from roadlens.sources.tables import POSITION_REPORTS, position_reports
 
@@ -60,3 +61,19 @@ def test_table(spark, data_dir):
 
 def test_no_reports(spark):
     assert segment_speeds_adjusted(spark.createDataFrame([], POSITION_REPORTS)).collect() == []
+
+
+def test_steps_leave_the_counts_where_they_are(spark, data_dir, monkeypatch):
+    plans, solve = {}, adjusted._solve
+
+    def noting(cells, stored, precision):
+        def noted(df, name):
+            plans[name] = df._jdf.queryExecution().executedPlan().toString()
+            return stored(df, name)
+
+        return solve(cells, noted, precision)
+
+    monkeypatch.setattr(adjusted, "_solve", noting)
+    segment_speeds_adjusted(position_reports(spark, f"{data_dir}/sf0.001"), precision=1e-2)
+    # What follows the relation's name is how it was made, once.
+    assert "hashpartitioning(vid" not in plans["step-0"].split("InMemoryRelation")[0]
