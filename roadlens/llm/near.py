@@ -7,24 +7,24 @@ branch while others part.  Small nodes are compared exhaustively.
 Several independent trees bring the recall of a pair at the threshold above 0.999.
 
 Large groups of near copies would never part, since they share nearly all tokens.  All
-documents of a node are therefore first compared with its leader, the one with the
-smallest doc_id, which costs one comparison each and settles most of the group.  If two of the
-others are linked and one of them isn't linked to the leader, either they have a shingle in
-common that the leader lacks, or the other one's set is smaller than the leader's.  So documents like the
-leader branch on the shingles that it lacks, in which unrelated edits of one text have nothing
-in common, and only smaller sets are looked up besides.  Every link is confirmed on the full
-shingle sets.
+documents of a node are therefore first compared with its leader, the one in the middle of
+the group, which costs one comparison each and settles most of the group.  If two of the
+others are linked and one of them isn't linked to the leader, they differ from the leader in
+much the same shingles.  So documents like the leader are looked up by their differences to
+it, rare ones first, in which unrelated edits of one text have little in common.  Every link
+is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.common import broadcast_if_small, store, text_of
@@ -125,8 +125,7 @@ def alike(x: dict, y: dict, percent: int) -> Column:
 def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare the full shingle sets of ``pairs`` (a, b, deep): linked if 100 * intersection >= percent * union.
 
-    ``rest`` has short hashes of the shingles that b has and a lacks, where ``deep`` asks for them.
-    ``inside`` is the size of the intersection.
+    ``rest`` has short hashes of the shingles that only one of them has, where ``deep`` asks for them.
     """
     pairs = stored(pairs)
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
@@ -145,17 +144,16 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            linked, rest, inside = [], [], []
+            linked, rest = [], []
             for x, y, deep in zip(batch["s_a"], batch["s_b"], batch["deep"], strict=True):
                 x, y = np.frombuffer(x, "uint64"), np.frombuffer(y, "uint64")
-                more = y[~np.isin(y, x, assume_unique=True)]
-                common = len(y) - len(more)
-                linked.append(100 * common >= percent * (len(x) + len(more)))
-                inside.append(common)
-                rest.append((more >> np.uint64(33)).astype("int32") if deep else [])
-            yield batch[["a", "b"]].assign(linked=linked, rest=rest, inside=inside)
+                other = np.setxor1d(x, y, assume_unique=True)
+                common = (len(x) + len(y) - len(other)) // 2
+                linked.append(100 * common >= percent * (common + len(other)))
+                rest.append((other >> np.uint64(33)).astype("int32") if deep else [])
+            yield batch[["a", "b"]].assign(linked=linked, rest=rest)
 
-    return stored(dealt.join(second, "b").join(first, ["a", "copy"]).mapInPandas(compare, "a long, b long, linked boolean, rest array<int>, inside long"))
+    return stored(dealt.join(second, "b").join(first, ["a", "copy"]).mapInPandas(compare, "a long, b long, linked boolean, rest array<int>"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -176,10 +174,26 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def majority(sketch: str) -> Column:
+    """The bits that most of a group's sketches have."""
+    votes = [F.sum(F.shiftright(sketch, i).bitwiseAND(F.lit(1))) for i in range(64)]
+    bits = [F.when(2 * v > F.count(F.lit(1)), F.lit(1 << i if i < 63 else -(1 << 63))).otherwise(F.lit(0)) for i, v in enumerate(votes)]
+    return reduce(Column.bitwiseOR, bits).cast("long")
+
+
 def with_leaders(nodes: DataFrame) -> DataFrame:
-    """Members of nodes with more than one, with the node's size and its leader, the member with the smallest doc_id."""
-    leader = F.min(F.struct("rep", "n", "s1", "s2")).alias("leader")
-    return nodes.join(nodes.groupBy("node").agg(leader, F.count(F.lit(1)).alias("size")).where("size > 1"), "node")
+    """Members of nodes with more than one, with the node's size and its leader.
+
+    That is the member with the smallest doc_id, and in large nodes the one whose sketch is nearest to what most members have.
+    """
+    member = F.struct("rep", "n", "s1", "s2")
+    sizes = stored(nodes.groupBy("node").agg(F.min(member).alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1"))
+    large = nodes.join(sizes.where(F.col("size") > SMALL).select("node"), "node")
+    middle = large.groupBy("node").agg(majority("s1").alias("m1"), majority("s2").alias("m2"))
+    away = F.bit_count(F.col("s1").bitwiseXOR(F.col("m1"))) + F.bit_count(F.col("s2").bitwiseXOR(F.col("m2")))
+    central = large.join(middle, "node").groupBy("node").agg(F.min_by(member, F.struct(away, "rep")).alias("central"))
+    leaders = sizes.join(central, "node", "left").select("node", "size", F.coalesce("central", "first").alias("leader"))
+    return nodes.join(leaders, "node")
 
 
 def unsettled(led: DataFrame, labels: DataFrame) -> DataFrame:
@@ -200,37 +214,53 @@ def pairs_within(groups: DataFrame, percent: int) -> DataFrame:
     return groups.alias("x").join(groups.alias("y"), other & new & alike(xs, ys, percent)).select(xs["rep"].alias("a"), ys["rep"].alias("b"))
 
 
+def pairs_by_difference(near: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in different components that may be linked, where at least one isn't linked to the leader both were compared with.
+
+    ``near`` has lead, lead_n, rep, n, component, linked and ``rest``, the shingles that only one of leader and rep has.
+    Two sets differ in what their rests don't share, so linked ones share at least half of
+    rest + rest - (100 - percent) / (100 + percent) * (n + n).  With each rest in one order, rare shingles first, the first
+    shared one has that many left in both, itself included.
+    """
+    more, less = 100 + percent, 100 - percent
+    differs = F.size("rest")
+    # The fewest shared with any partner; one that is linked to the leader only meets those that aren't.
+    any_partner = differs - less * F.col("n") / percent
+    unlinked_partner = differs / 2 + less * (F.col("lead_n") - F.col("n")) / (2 * more)
+    fewest = F.when(F.col("linked"), F.greatest(any_partner, unlinked_partner)).otherwise(any_partner)
+    fields = ["lead", "rep", "n", "component", "linked", "differs"]
+    # Rounded down a little, so that no shingle is lost to the division.
+    rests = near.withColumn("differs", differs).withColumn("fewest", F.ceil(fewest - 0.001).cast("int"))
+    shingles = stored(rests.select(*fields, "fewest", F.explode("rest").alias("shingle")))
+    often = shingles.groupBy("lead", "shingle").agg(F.count(F.lit(1)).alias("often"))
+    order = Window.partitionBy("lead", "rep").orderBy(F.desc("often"), "shingle")
+    ranked = shingles.join(often, ["lead", "shingle"]).withColumn("left", F.row_number().over(order))
+    keys = stored(ranked.where("left >= fewest").select(*fields, "shingle", "left"))
+    xs, ys = ({c: F.col(f"{at}.{c}") for c in [*fields, "shingle", "left"]} for at in ("x", "y"))
+    other = (xs["lead"] == ys["lead"]) & (xs["shingle"] == ys["shingle"]) & (xs["component"] != ys["component"])
+    once = ys["linked"] | (xs["rep"] < ys["rep"])
+    shared = 2 * more * F.least(xs["left"], ys["left"]) >= more * (xs["differs"] + ys["differs"]) - less * (xs["n"] + ys["n"])
+    met = keys.where("not linked").alias("x").join(keys.alias("y"), other & once & shared)
+    return met.select(F.least(xs["rep"], ys["rep"]).alias("a"), F.greatest(xs["rep"], ys["rep"]).alias("b"))
+
+
 def crowded_pairs(crowded: DataFrame, stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs to compare in ``crowded`` nodes, after ``stars`` compared their members with the leaders.
 
-    Of the members like a leader, those meet that have enough shingles in common which it lacks: two of
-    them share no more of its shingles than either has.  Small sets may do without.  Members that aren't linked to the leader also branch by two
+    Members like the leader meet by their differences to it.  Members that aren't linked to the leader also branch by two
     tokens that the node selects, in two ways.
     """
     fields = ["rep", "n", "s1", "s2", "component"]
-    members = crowded.select("node", *fields, F.col("leader.rep").alias("lead")).where("rep != lead")
-    found = stars.select(F.col("a").alias("lead"), F.col("b").alias("rep"), "linked", "rest", "inside")
-    near = stored(members.drop("node").distinct().join(found, ["lead", "rep"]))
-    xs, ys = ({c: F.col(f"{at}.{c}") for c in [*fields, "lead", "linked", "inside"]} for at in ("x", "y"))
-    enough = lambda shared: (100 + percent) * shared >= percent * (xs["n"] + ys["n"])
-    smaller = (xs["lead"] == ys["lead"]) & enough(F.least(xs["inside"], ys["inside"])) & (xs["component"] != ys["component"]) & alike(xs, ys, percent)
-    met = near.where("not linked").alias("x").join(near.alias("y"), smaller)
-    without = met.select(F.least(xs["rep"], ys["rep"]).alias("a"), F.greatest(xs["rep"], ys["rep"]).alias("b"))
-    beyond = stored(near.select(*fields, "lead", "linked", "inside", F.explode("rest").alias("shingle")))
-    other = (xs["lead"] == ys["lead"]) & (F.col("x.shingle") == F.col("y.shingle")) & (xs["rep"] < ys["rep"]) & (xs["component"] != ys["component"])
-    sharing = beyond.alias("x").join(beyond.alias("y"), other & ~(xs["linked"] & ys["linked"]) & alike(xs, ys, percent))
-    # The rows of a pair are the shingles that it shares beyond the leader's.
-    both = sharing.groupBy(xs["lead"].alias("lead"), xs["rep"].alias("a"), ys["rep"].alias("b")).agg(
-        (F.count(F.lit(1)) + F.min(F.least(xs["inside"], ys["inside"]))).alias("shared"), F.min(xs["n"] + ys["n"]).alias("sizes")
-    )
-    joined = both.where((100 + percent) * F.col("shared") >= percent * F.col("sizes")).select("a", "b")
+    members = crowded.select("node", *fields, F.col("leader.rep").alias("lead"), F.col("leader.n").alias("lead_n")).where("rep != lead")
+    found = stars.select(F.col("a").alias("lead"), F.col("b").alias("rep"), "linked", "rest")
+    near = members.drop("node").distinct().join(found, ["lead", "rep"])
 
-    known = members.join(found.drop("rest", "inside"), ["lead", "rep"], "left").where("linked is null or not linked")
+    known = members.join(found.drop("rest"), ["lead", "rep"], "left").where("linked is null or not linked")
     pick = lambda i: F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
     ways = F.array(*[F.xxhash64("node", pick(i), F.get("tokens", pick(i)), pick(i + 1), F.get("tokens", pick(i + 1))) for i in (0, 2)])
     done = F.when(F.col("linked").isNotNull(), F.col("lead")).alias("done")
     apart = known.join(sets.select("rep", "tokens"), "rep").select(*fields, F.explode(ways).alias("group"), done)
-    return without.union(joined).union(pairs_within(stored(apart), percent))
+    return pairs_by_difference(near, percent).union(pairs_within(stored(apart), percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -253,7 +283,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = stored(sets.select("rep", "n", "s1", "s2", F.explode(roots).alias("node")))
     led = with_leaders(nodes)
     own, lead = ({c: F.col(f"{at}{c}") for c in ("rep", "n", "s1", "s2")} for at in ("", "leader."))
-    near = led.where((own["rep"] != lead["rep"]) & alike(own, lead, percent)).groupBy(lead["rep"].alias("a"), own["rep"].alias("b"))
+    # In large nodes, also those that may be linked to one that is linked to the leader.
+    close = alike(own, lead, percent) | (F.col("size") > SMALL) & alike(own, lead, 2 * percent - 100)
+    near = led.where((own["rep"] != lead["rep"]) & close).groupBy(lead["rep"].alias("a"), own["rep"].alias("b"))
     stars = compared(near.agg(F.bool_or(F.col("size") > SMALL).alias("deep")), docs, width, percent)
     links = stars.where("linked").select("a", "b")
     labels = components(links)

@@ -116,6 +116,27 @@ def test_copies_around_the_threshold_match_brute_force(spark, percent):
     assert found == expected
 
 
+def test_copies_that_share_changes_are_not_all_paired(spark, monkeypatch):
+    """Changes to three frequent words recur in many copies of a text; a few pairs per copy still find every link."""
+    rng = random.Random(7)
+    base = sentence(rng, 150).split()
+    texts = []
+    for _ in range(600):
+        changed = set(rng.sample(range(len(base)), rng.randint(0, 14)))
+        texts.append(" ".join(rng.choice(("ka", "to", "mi")) if i in changed else w for i, w in enumerate(base)))
+    crowded_pairs, made = near.crowded_pairs, []
+
+    def counted(*args):
+        pairs = near.stored(crowded_pairs(*args))
+        made.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near, "crowded_pairs", counted)
+    found = {tuple(r) for r in near.near_duplicates(documents(spark, texts), 3, 85).collect()}
+    assert found == expected_classes(texts, 3, 85)
+    assert 0 < sum(made) < 10 * len(texts)
+
+
 def test_rows_without_an_id_are_not_linked(spark):
     docs = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (2, "a b c")], "doc_id long, text string")
     assert {tuple(r)[2] for r in near.near_duplicates(docs).collect()} == {None, 1}
