@@ -5,7 +5,8 @@ reports in state.  Per micro-batch, a vehicle's new reports (in arrival order)
 are appended to the saved ones, every window of ``n`` equal positions that ends in
 a new report is emitted, and the last ``n - 1`` reports are saved again.  Windows
 therefore span micro-batches, as in the batch result ordered by arrival.
-Vehicles are dealt to hash buckets, and each has its own state (``roadlens.streaming.state``).
+Vehicles are dealt to hash buckets (``roadlens.streaming.state``) and within them to pages, which are
+read and written as a whole, since each call to the state store takes longer than the rows of many vehicles.
 """
 
 from __future__ import annotations
@@ -30,28 +31,39 @@ _FIELDS = ["vid", "time", "xway", "seg", "dir", "pos"]
 OUTPUT_SCHEMA = "time1 INT, time2 INT, vid INT, xway INT, seg INT, dir INT, pos INT"
 
 
+PAGE_BITS = 8  # 256 pages in each bucket; part of the checkpointed state, like the bucket count
+
+
+def _page_of(vid: np.ndarray) -> np.ndarray:
+    """The page of each vehicle: the top bits of a multiplicative hash."""
+    return (vid.astype("uint64") * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PAGE_BITS)).astype("int64")
+
+
 class _PerVehicle(StatefulProcessor):
-    """Keeps rows of ``fields`` per vehicle, one state entry each.
+    """Keeps rows of ``fields`` per vehicle, with one state entry for all vehicles of a page: its rows' numbers, 64 bits each.
 
-    ``step`` takes the new reports and the rows kept for their vehicles, as arrays by field.  It returns the
-    output and the rows to keep instead, in the order of vid.
+    ``step`` takes the new reports and the rows kept for the vehicles of their pages, as arrays by field.  It
+    returns the output and the rows to keep instead, those of vehicles without new reports included.
     """
 
     def __init__(self, fields: list[str], step: Callable[[pd.DataFrame, dict], tuple[pd.DataFrame | None, dict]]):
         self.fields, self.step = fields, step
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.kept = handle.getMapState("kept", "vehicle INT", ", ".join(f"{f} ARRAY<BIGINT>" for f in self.fields))
+        self.kept = handle.getMapState("kept", "page INT", "numbers BINARY")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         new = pd.concat(list(rows), ignore_index=True)
-        found = [v for v in map(self.kept.getValue, zip(new["vid"].unique().tolist(), strict=True)) if v]
-        saved = {f: np.array([x for v in found for x in v[i]], "int64") for i, f in enumerate(self.fields)}
+        pages = np.unique(_page_of(new["vid"].to_numpy("int64"))).tolist()
+        found = b"".join(v[0] for v in map(self.kept.getValue, zip(pages, strict=True)) if v)
+        saved = dict(zip(self.fields, np.frombuffer(found, "<i8").reshape(-1, len(self.fields)).T, strict=True))
         out, left = self.step(new, saved)
-        vid = left["vid"]
-        starts = np.flatnonzero(np.diff(vid, prepend=vid[:1] - 1)).tolist()
-        for start, end in zip(starts, [*starts[1:], len(vid)], strict=True):
-            self.kept.updateValue((int(vid[start]),), tuple(left[f][start:end].tolist() for f in self.fields))
+        page = _page_of(left["vid"])
+        order = np.argsort(page, kind="stable")
+        page, kept = page[order], np.stack([left[f] for f in self.fields], axis=1)[order].astype("<i8")
+        starts = np.flatnonzero(np.diff(page, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(page)], strict=True):
+            self.kept.updateValue((int(page[start]),), (kept[start:end].tobytes(),))
         if out is not None:
             yield out
 

@@ -204,3 +204,36 @@ def test_stop_incidents_across_batches(spark, scratch):
     batches = [rows[:2], rows[2:4], rows[4:7], rows[7:]]
     got = run_batches(spark, batches, REPORT_SCHEMA, stream_stops.stop_incident_stream, scratch)
     assert got == [(5, 0, 100, 0, 7, 0, 0, 120, 5)]
+
+
+def test_stopped_vehicles_share_state_entries():
+    """A micro-batch makes few calls to the state store, however many vehicles report; silent vehicles keep their rows."""
+    import pandas as pd
+
+    entries, calls = {}, []
+
+    class Entries:
+        def getValue(self, key):
+            calls.append(key)
+            return entries.get(key)
+
+        def updateValue(self, key, value):
+            calls.append(key)
+            entries[key] = value
+
+        def getMapState(self, *schema):
+            return self
+
+    vehicles = range(5000)
+    keeper = stream_stops._PerVehicle(stream_stops._RUN_FIELDS, stream_stops._incidents(4))
+    keeper.init(Entries())
+
+    def report(vids, seq, pos):
+        rows = pd.DataFrame({"seq": seq, "vid": vids, "time": 30 * seq, "xway": 0, "seg": 7, "dir": 0, "pos": pos})
+        return list(keeper.handleInputRows((0,), iter([rows]), None))
+
+    for seq in range(4):
+        assert report(vehicles, seq, 100) == []
+    assert len(calls) < len(vehicles)
+    assert report(vehicles[::2], 4, 200)[0]["reports"].tolist() == [4] * 2500
+    assert report(vehicles[1::2], 5, 200)[0]["vid"].tolist() == list(vehicles[1::2])
