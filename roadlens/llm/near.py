@@ -23,7 +23,7 @@ from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,21 +93,22 @@ def shingle_set(text: str, width: int) -> np.ndarray:
 def signatures(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles, digest (128 bits of the set), tokens (its minwise tokens) and s1, s2 (two bits of each) of every row."""
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
-                s = shingle_set(text, width)
+            # One text at a time, and its tokens as an array, so that a task holds little more than the batch.
+            for text in batch.column("text"):
+                s = shingle_set(text.as_py(), width)
                 tokens = [int((s * f).min() >> np.uint64(33)) for f in FACTORS] if len(s) else []
                 bits = sum((t & 3) << (2 * i) for i, t in enumerate(tokens)).to_bytes(16, "little")
                 s1, s2 = np.frombuffer(bits, "<i8").tolist()
-                rows.append((len(s), blake2b(s.tobytes(), digest_size=16).hexdigest(), tokens, s1, s2))
-            made = pd.DataFrame(rows, columns=["n_shingles", "digest", "tokens", "s1", "s2"])
-            made.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
-            yield made
+                rows.append((len(s), blake2b(s.tobytes(), digest_size=16).hexdigest(), np.array(tokens, "int32"), s1, s2))
+            kinds = (pa.int64(), pa.string(), pa.list_(pa.int32()), pa.int64(), pa.int64())
+            made = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made], ["doc_id", "n_shingles", "digest", "tokens", "s1", "s2"])
 
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs).alias("text"))
-    return rows.mapInPandas(sign, "doc_id long, n_shingles long, digest string, tokens array<int>, s1 long, s2 long")
+    return rows.mapInArrow(sign, "doc_id long, n_shingles long, digest string, tokens array<int>, s1 long, s2 long")
 
 
 def other_bits(percent: int) -> int:
@@ -126,34 +127,35 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     """Compare the full shingle sets of ``pairs`` (a, b, deep): linked if 100 * intersection >= percent * union.
 
     ``rest`` has short hashes of the shingles that only one of them has, where ``deep`` asks for them.
+    Texts travel to the comparison, as they compress and take less room than the hashes of their shingles.
     """
     pairs = stored(pairs)
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-
-    def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["doc_id"], "shingles": [shingle_set(t, width).tobytes() for t in batch["text"]]})
-
-    texts = docs.select("doc_id", text_of(docs).alias("text")).join(broadcast_if_small(ids), F.col("doc_id") == F.col("id"), "left_semi")
-    sets = texts.dropDuplicates(["doc_id"]).mapInPandas(sets_of, "id long, shingles binary")
+    texts = docs.select(docs["doc_id"].cast("long").alias("id"), text_of(docs).alias("text"))
+    texts = texts.join(broadcast_if_small(ids), "id", "left_semi").dropDuplicates(["id"])
     # A document with many partners is copied, so that its comparisons spread over tasks.
     copies = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / SPREAD).alias("copies"))
     dealt = pairs.join(copies, "a").withColumn("copy", F.pmod(F.xxhash64("b"), F.col("copies"))).drop("copies")
-    first = sets.join(copies, F.col("id") == F.col("a")).select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"), F.col("shingles").alias("s_a"))
-    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("s_b"))
+    first = texts.join(copies, F.col("id") == F.col("a")).select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"), F.col("text").alias("text_a"))
+    second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, x = None, None
         for batch in batches:
             linked, rest = [], []
-            for x, y, deep in zip(batch["s_a"], batch["s_b"], batch["deep"], strict=True):
-                x, y = np.frombuffer(x, "uint64"), np.frombuffer(y, "uint64")
+            # Texts are taken out of a batch one at a time, which bounds the memory of a task.
+            for a, deep, text_a, text_b in zip(*map(batch.column, ("a", "deep", "text_a", "text_b")), strict=True):
+                if a != last:  # rows of one document mostly follow each other
+                    last, x = a, shingle_set(text_a.as_py(), width)
+                y = shingle_set(text_b.as_py(), width)
                 other = np.setxor1d(x, y, assume_unique=True)
                 common = (len(x) + len(y) - len(other)) // 2
                 linked.append(100 * common >= percent * (common + len(other)))
-                rest.append((other >> np.uint64(33)).astype("int32") if deep else [])
-            yield batch[["a", "b"]].assign(linked=linked, rest=rest)
+                rest.append((other >> np.uint64(33)).astype("int32") if deep.as_py() else [])
+            columns = [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(rest, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "linked", "rest"])
 
-    return stored(dealt.join(second, "b").join(first, ["a", "copy"]).mapInPandas(compare, "a long, b long, linked boolean, rest array<int>"))
+    return stored(dealt.join(second, "b").join(first, ["a", "copy"]).mapInArrow(compare, "a long, b long, linked boolean, rest array<int>"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -181,19 +183,24 @@ def majority(sketch: str) -> Column:
     return reduce(Column.bitwiseOR, bits).cast("long")
 
 
-def with_leaders(nodes: DataFrame) -> DataFrame:
-    """Members of nodes with more than one, with the node's size and its leader.
+def with_leaders(sets: DataFrame, trees: int) -> DataFrame:
+    """Members of the nodes of ``trees`` trees that have more than one: node, size, rep, n, s1, s2 and the node's leader.
 
     That is the member with the smallest doc_id, and in large nodes the one whose sketch is nearest to what most members have.
+    Most nodes have a single member, so these are left out before the sketches are joined.
     """
+    roots = F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(2 * t)), F.get("tokens", F.lit(2 * t + 1))) for t in range(trees)])
+    nodes = sets.select("rep", F.explode(roots).alias("node"))
+    sizes = stored(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    members = stored(nodes.join(sizes, "node").join(sets.select("rep", "n", "s1", "s2"), "rep"))
     member = F.struct("rep", "n", "s1", "s2")
-    sizes = stored(nodes.groupBy("node").agg(F.min(member).alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1"))
-    large = nodes.join(sizes.where(F.col("size") > SMALL).select("node"), "node")
+    first = members.groupBy("node").agg(F.min(member).alias("first"))
+    large = members.where(F.col("size") > SMALL)
     middle = large.groupBy("node").agg(majority("s1").alias("m1"), majority("s2").alias("m2"))
     away = F.bit_count(F.col("s1").bitwiseXOR(F.col("m1"))) + F.bit_count(F.col("s2").bitwiseXOR(F.col("m2")))
     central = large.join(middle, "node").groupBy("node").agg(F.min_by(member, F.struct(away, "rep")).alias("central"))
-    leaders = sizes.join(central, "node", "left").select("node", "size", F.coalesce("central", "first").alias("leader"))
-    return nodes.join(leaders, "node")
+    leaders = first.join(central, "node", "left").select("node", F.coalesce("central", "first").alias("leader"))
+    return stored(members.join(leaders, "node"))
 
 
 def unsettled(led: DataFrame, labels: DataFrame) -> DataFrame:
@@ -255,11 +262,11 @@ def crowded_pairs(crowded: DataFrame, stars: DataFrame, sets: DataFrame, percent
     found = stars.select(F.col("a").alias("lead"), F.col("b").alias("rep"), "linked", "rest")
     near = members.drop("node").distinct().join(found, ["lead", "rep"])
 
-    known = members.join(found.drop("rest"), ["lead", "rep"], "left").where("linked is null or not linked")
+    known = stored(members.join(found.drop("rest"), ["lead", "rep"], "left").where("linked is null or not linked"))
     pick = lambda i: F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")
     ways = F.array(*[F.xxhash64("node", pick(i), F.get("tokens", pick(i)), pick(i + 1), F.get("tokens", pick(i + 1))) for i in (0, 2)])
     done = F.when(F.col("linked").isNotNull(), F.col("lead")).alias("done")
-    apart = known.join(sets.select("rep", "tokens"), "rep").select(*fields, F.explode(ways).alias("group"), done)
+    apart = sets.select("rep", "tokens").join(broadcast_if_small(known), "rep").select(*fields, F.explode(ways).alias("group"), done)
     return pairs_by_difference(near, percent).union(pairs_within(stored(apart), percent))
 
 
@@ -279,9 +286,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     first = [F.first(c).alias(c) for c in ("tokens", "s1", "s2")]
     sets = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), *first))
-    roots = F.array(*[F.xxhash64(F.lit(t), F.get("tokens", F.lit(2 * t)), F.get("tokens", F.lit(2 * t + 1))) for t in range(trees)])
-    nodes = stored(sets.select("rep", "n", "s1", "s2", F.explode(roots).alias("node")))
-    led = with_leaders(nodes)
+    led = with_leaders(sets, trees)
     own, lead = ({c: F.col(f"{at}{c}") for c in ("rep", "n", "s1", "s2")} for at in ("", "leader."))
     # In large nodes, also those that may be linked to one that is linked to the leader.
     close = alike(own, lead, percent) | (F.col("size") > SMALL) & alike(own, lead, 2 * percent - 100)

@@ -137,6 +137,24 @@ def test_copies_that_share_changes_are_not_all_paired(spark, monkeypatch):
     assert 0 < sum(made) < 10 * len(texts)
 
 
+def test_documents_alone_in_their_nodes_are_left_out_early(spark, monkeypatch):
+    """Only the two similar documents go on to the steps that work on nodes."""
+    rng = random.Random(8)
+    texts = [sentence(rng, 80) for _ in range(200)]
+    texts.append(texts[0] + " end")
+    stored, rows = near.stored, []
+
+    def counted(df):
+        table = stored(df)
+        if "node" in table.columns:
+            rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(near, "stored", counted)
+    assert near.near_duplicates(documents(spark, texts)).where("not kept").count() == 1
+    assert 0 < max(rows) <= 2 * near.TREES
+
+
 def test_rows_without_an_id_are_not_linked(spark):
     docs = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (2, "a b c")], "doc_id long, text string")
     assert {tuple(r)[2] for r in near.near_duplicates(docs).collect()} == {None, 1}
